@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialscope.sources.landed import member_pages, valid_member_pages
@@ -123,7 +123,7 @@ def late_scans(raw: DataFrame) -> DataFrame:
     """
     arrivals = scan_arrivals(raw)
     by_arrival = arrivals.groupBy("scope_id", "arrival").agg(F.max("scan_ts").alias("max_ts_at_arrival"))
-    w = F.Window.partitionBy("scope_id").orderBy("arrival").rowsBetween(F.Window.unboundedPreceding, -1)
+    w = Window.partitionBy("scope_id").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
     earlier = by_arrival.select(
         "scope_id", "arrival", F.max("max_ts_at_arrival").over(w).alias("newer_scan_ts")
     )

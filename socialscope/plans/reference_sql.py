@@ -1,0 +1,6 @@
+"""Independent SQL statements of what some jobs return, over the landed tables as views.
+
+They are written for DuckDB and serve as tests of the Spark jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
