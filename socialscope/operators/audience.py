@@ -14,6 +14,7 @@ from socialscope.operators.groups import normalize_groups, sizes_as_of
 from socialscope.operators.members import SCAN, scan_audit
 from socialscope.operators.ordering import near_equal_tiles, with_ordinal
 from socialscope.operators.subscriptions import subscriptions_as_of
+from socialscope.session import checkpoint_dir
 from socialscope.sources.landed import valid_member_pages
 
 AUDIENCE_COLUMNS = ["user_id", "best_group_id", "best_k", "best_cnt_users", "sum_k"]
@@ -102,8 +103,17 @@ def best_group_per_user(
     top_n: int = 10,
     as_of: Column | None = None,
 ) -> DataFrame:
-    seed = seed_users(member_raw, seed_group, as_of)
-    similar = similar_groups(member_raw, subscription_raw, group_raw, seed_group, top_n, as_of)
+    """Audience rows of the similar groups.
+
+    The seed (one id column) and the chosen groups (at most ``top_n`` rows) are
+    each used twice, so both are checkpointed once to the shared checkpoint
+    folder instead of being recomputed from the landed pages.
+    """
+    checkpoint_dir(member_raw.sparkSession)
+    seed = seed_users(member_raw, seed_group, as_of).checkpoint(eager=True)
+    current = subscriptions_as_of(subscription_raw, as_of)
+    sizes = sizes_as_of(normalize_groups(group_raw), as_of)
+    similar = score_groups(seed, current, sizes, seed_group, top_n).checkpoint(eager=True)
     members = latest_complete_members(member_raw, F.broadcast(similar.select("group_id")), as_of)
     return attribute_audience(members, similar, seed)
 
