@@ -1,0 +1,57 @@
+"""Write sides of the refresh jobs: quarantine, audits, append-only logs and published state.
+
+Layout under a job's ``store`` folder:
+
+* ``quarantine/<table>/run=<id>``: landed rows whose payload has the wrong shape;
+* ``audit`` (published versions): one audit row per scan;
+* ``growth/run=<id>``: the append-only change log, only rows not stored before;
+* ``state`` (published versions): posts and reactions, switched together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from socialscope.operators import members, reactions
+from socialscope.sources.landed import landing_quarantine
+from socialscope.sources.sinks import append_new_rows, new_version_id, publish_versions, read_current, read_or_none
+
+CHANGE_KEY = ["group_id", "user_id", "action_type", "action_dt"]
+
+
+def store_member_refresh(spark: SparkSession, raw: DataFrame, scope: DataFrame, log: DataFrame, store: str) -> DataFrame:
+    """Writes quarantine, audits and new changes of the scoped groups; returns the whole stored log."""
+    run = new_version_id()
+    scoped = raw.join(scope.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
+    landing_quarantine({"member_pages": scoped}).write.mode("overwrite").parquet(
+        f"{store}/quarantine/member_pages/run={run}"
+    )
+    publish_versions(spark, {"audit": members.audit_member_counts(scoped)}, f"{store}/audit", run)
+    append_new_rows(spark, log, f"{store}/growth", CHANGE_KEY, run)
+    return spark.read.parquet(f"{store}/growth").select(*CHANGE_KEY)
+
+
+def store_wall_refresh(
+    spark: SparkSession, post_raw: DataFrame, reaction_raw: DataFrame, state: DataFrame, store: str
+) -> DataFrame:
+    """Publishes the wall's post and reaction state as one version; returns the published posts.
+
+    Both tables are recomputed from every landed page of the chosen walls, so
+    a rerun publishes the same rows, and readers never see posts without the
+    matching reactions.
+    """
+    run = new_version_id()
+    landing_quarantine({"post_pages": post_raw, "reaction_pages": reaction_raw}).write.mode("overwrite").parquet(
+        f"{store}/quarantine/walls/run={run}"
+    )
+    publish_versions(
+        spark, {"posts": state, "reactions": reactions.merge_reactions(reaction_raw)}, f"{store}/state", run
+    )
+    return read_current(spark, f"{store}/state", "posts")
+
+
+def stored_log(spark: SparkSession, store: str) -> DataFrame | None:
+    """The change log written by :func:`store_member_refresh`, or None before the first run."""
+    log = read_or_none(spark, f"{store}/growth")
+    return None if log is None else log.select(*CHANGE_KEY)

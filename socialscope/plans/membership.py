@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.operators import changes, members, ordering
+from socialscope.operators import changes, members, ordering, overlap
 from socialscope.operators.groups import member_count_reconciliation as reconcile
 from socialscope.operators.groups import normalize_groups
 from socialscope.operators.photos import ntz
@@ -120,3 +120,9 @@ def assign_batches(spark: SparkSession, root: str, size: int = 1000) -> DataFram
     """Current members of all groups, numbered ascending and cut into batches of ``size``."""
     current = members_as_of(spark, root)
     return ordering.assign_batches(current, size)
+
+
+def approx_group_overlap(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """Pairs of groups whose current member sets have a Jaccard index of at least ``threshold``."""
+    current = members_as_of(spark, root).select("group_id", "user_id")
+    return overlap.group_overlap(current, threshold)
