@@ -30,7 +30,7 @@ def latest_complete_members(raw: DataFrame, groups: DataFrame | None = None, ts:
         raw = raw.join(groups.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
     if ts is not None:
         raw = raw.filter(F.col("scan_ts") <= ts)
-    pages = valid_member_pages(raw, require_count=True)
+    pages = valid_member_pages(raw, require_count=True, dedupe=False)
     latest = scan_audit(pages).filter("is_complete").groupBy("scope_id").agg(F.max("scan_ts").alias("scan_ts"))
     return (
         pages.join(latest, SCAN, "left_semi")
@@ -75,7 +75,7 @@ def similar_groups(
 ) -> DataFrame:
     seed = seed_users(member_raw, seed_group, as_of)
     current = subscriptions_as_of(subscription_raw, as_of)
-    sizes = sizes_as_of(normalize_groups(group_raw), as_of)
+    sizes = sizes_as_of(normalize_groups(group_raw, dedupe=False), as_of)
     return score_groups(seed, current, sizes, seed_group, top_n)
 
 
@@ -112,7 +112,7 @@ def best_group_per_user(
     checkpoint_dir(member_raw.sparkSession)
     seed = seed_users(member_raw, seed_group, as_of).checkpoint(eager=True)
     current = subscriptions_as_of(subscription_raw, as_of)
-    sizes = sizes_as_of(normalize_groups(group_raw), as_of)
+    sizes = sizes_as_of(normalize_groups(group_raw, dedupe=False), as_of)
     similar = score_groups(seed, current, sizes, seed_group, top_n).checkpoint(eager=True)
     members = latest_complete_members(member_raw, F.broadcast(similar.select("group_id")), as_of)
     return attribute_audience(members, similar, seed)
@@ -158,7 +158,7 @@ def multi_hop_extension(
     """
     spark = member_raw.sparkSession
     current = subscriptions_as_of(subscription_raw)
-    sizes = sizes_as_of(normalize_groups(group_raw))
+    sizes = sizes_as_of(normalize_groups(group_raw, dedupe=False))
     members = latest_complete_members(member_raw)
     pool = seed_users(member_raw, seed_group).checkpoint(eager=True)
     selected = None

@@ -68,8 +68,12 @@ def diff_presences(present: DataFrame, scope: list[str], item: str) -> DataFrame
 
 
 def complete_member_scans(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid pages (objects with a users array) and the audit of their scans."""
-    pages = valid_member_pages(raw)
+    """Valid pages (objects with a users array) and the audit of their scans.
+
+    Repeated landed rows are kept: they change neither distinct ids, nor the
+    highest-offset count, nor therefore any verdict or change.
+    """
+    pages = valid_member_pages(raw, dedupe=False)
     return pages, scan_audit(pages)
 
 

@@ -10,9 +10,13 @@ from socialscope.sources.landed import group_entries
 STATE = ["name", "screen_name", "members_count", "is_banned"]
 
 
-def normalize_groups(raw: DataFrame) -> DataFrame:
-    """One row per group entry; a missing size (a banned group) becomes 0."""
-    return group_entries(raw).select(
+def normalize_groups(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per group entry; a missing size (a banned group) becomes 0.
+
+    States per ``(group_id, scan_ts)`` do not depend on repeated rows, so
+    callers that only build states pass ``dedupe=False``.
+    """
+    return group_entries(raw, dedupe).select(
         F.col("id").alias("group_id"),
         "name",
         "screen_name",

@@ -24,12 +24,12 @@ POST_VALUES = [
 NORMALIZED = POST_KEY + POST_VALUES + ["scan_ts", "offset"]
 
 
-def post_rows(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+def post_rows(raw: DataFrame, tz: str = "UTC", dedupe: bool = True) -> DataFrame:
     """Every item of valid post pages, typed; keeps ``date`` (epoch seconds) and ``scope_id``."""
     source_id, is_user = split_signed_id(F.col("scope_id"))
     item = F.col("item")
     return (
-        post_pages(raw)
+        post_pages(raw, dedupe)
         .select("scope_id", "scan_ts", "offset", F.explode("items").alias("item"))
         .select(
             source_id.alias("source_id"),
@@ -50,15 +50,15 @@ def post_rows(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def normalize_posts(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+def normalize_posts(raw: DataFrame, tz: str = "UTC", dedupe: bool = True) -> DataFrame:
     """One typed row per landed post item; repeats across pages are kept."""
-    return post_rows(raw, tz).select(*NORMALIZED)
+    return post_rows(raw, tz, dedupe).select(*NORMALIZED)
 
 
-def recent_post_rows(raw: DataFrame, days: int = 10, tz: str = "UTC") -> DataFrame:
+def recent_post_rows(raw: DataFrame, days: int = 10, tz: str = "UTC", dedupe: bool = True) -> DataFrame:
     """Post rows strictly newer than their scan's cutoff (local midnight minus ``days``)."""
     cutoff = lookback_cutoff(F.col("scan_ts"), days, tz)
-    return post_rows(raw, tz).withColumn("cutoff", cutoff).filter(F.col("date") > F.col("cutoff"))
+    return post_rows(raw, tz, dedupe).withColumn("cutoff", cutoff).filter(F.col("date") > F.col("cutoff"))
 
 
 def recent_posts(raw: DataFrame, days: int = 10, tz: str = "UTC") -> DataFrame:
@@ -76,13 +76,13 @@ def merge_post_state(rows: DataFrame) -> DataFrame:
 
 def upsert_posts(raw: DataFrame, days: int = 10, tz: str = "UTC") -> DataFrame:
     """Merged post state: the latest scan where a post was recent wins; older posts stay frozen."""
-    return merge_post_state(recent_post_rows(raw, days, tz))
+    return merge_post_state(recent_post_rows(raw, days, tz, dedupe=False))
 
 
 def post_counter_history(raw: DataFrame) -> DataFrame:
     """Counters of each post per scan (highest offset wins) with deltas since its previous scan."""
     states = (
-        normalize_posts(raw)
+        normalize_posts(raw, dedupe=False)
         .groupBy(*POST_KEY, "scan_ts")
         .agg(F.max_by(F.struct("likes", "comments", "reposts", "views"), "offset").alias("s"))
         .select(*POST_KEY, "scan_ts", "s.*")

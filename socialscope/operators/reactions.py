@@ -24,9 +24,9 @@ def _targets(df: DataFrame) -> list:
     ]
 
 
-def flatten_reactions(raw: DataFrame) -> DataFrame:
+def flatten_reactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per actor id of every post record; cursor records give no rows."""
-    records = reaction_records(raw).filter(F.col("post_id").isNotNull())
+    records = reaction_records(raw, dedupe).filter(F.col("post_id").isNotNull())
     exploded = records.select("*", F.explode("items").alias("actor"))
     actor_id, actor_is_user = split_signed_id(F.col("actor"))
     cols = _targets(exploded)
@@ -42,7 +42,7 @@ def distinct_reactions(flat: DataFrame) -> DataFrame:
 
 def latest_reaction_scans(raw: DataFrame) -> DataFrame:
     """Greatest scan time of a valid record per post and kind, records with no items included."""
-    records = reaction_records(raw).filter(F.col("post_id").isNotNull())
+    records = reaction_records(raw, dedupe=False).filter(F.col("post_id").isNotNull())
     return records.select(*_targets(records), "scan_ts").groupBy(*TARGET, "is_like").agg(
         F.max("scan_ts").alias("latest_scan_ts")
     )
@@ -50,7 +50,7 @@ def latest_reaction_scans(raw: DataFrame) -> DataFrame:
 
 def merge_reactions(raw: DataFrame) -> DataFrame:
     """Every reaction ever seen with first/last sighting; removed when its post's latest scan lacks it."""
-    seen = flatten_reactions(raw).groupBy(*REACTION).agg(
+    seen = flatten_reactions(raw, dedupe=False).groupBy(*REACTION).agg(
         F.min("scan_ts").alias("first_seen"), F.max("scan_ts").alias("last_seen")
     )
     latest = latest_reaction_scans(raw)
@@ -64,7 +64,7 @@ def merge_reactions(raw: DataFrame) -> DataFrame:
 
 def audit_reaction_counts(raw: DataFrame) -> DataFrame:
     """Per post, kind and scan: the last record's reported count against distinct signed actors."""
-    records = reaction_records(raw).filter(F.col("post_id").isNotNull())
+    records = reaction_records(raw, dedupe=False).filter(F.col("post_id").isNotNull())
     per_record = records.groupBy(*CALL).agg(
         F.max_by("count", F.struct("record_offset", "landed_at", "offset", "pos")).alias("reported_count"),
         F.count_distinct("record_offset").alias("records"),
@@ -92,7 +92,7 @@ def pending_reaction_calls(raw: DataFrame, call_size: int = 1000) -> DataFrame:
         ).alias("offset"),
     )
     landed = (
-        reaction_records(raw)
+        reaction_records(raw, dedupe=False)
         .filter(F.col("post_id").isNotNull())
         .select(*CALL, F.col("record_offset").alias("offset"))
     )

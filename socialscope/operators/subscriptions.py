@@ -17,9 +17,9 @@ from socialscope.sources.landed import subscription_entries
 KIND = ["user_id", "is_group"]
 
 
-def branch_rows(raw: DataFrame) -> DataFrame:
+def branch_rows(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per entry and present branch: ``user_id, is_group, scan_ts, items``."""
-    entries = subscription_entries(raw)
+    entries = subscription_entries(raw, dedupe)
     branches = F.filter(
         F.array(
             F.when(F.col("groups").isNotNull(), F.struct(F.lit(1).alias("k"), F.col("groups.items").alias("items"))),
@@ -44,7 +44,7 @@ def flatten_subscriptions(raw: DataFrame) -> DataFrame:
 
 def subscriptions_as_of(raw: DataFrame, ts: Column | None = None) -> DataFrame:
     """Each user's subscriptions of each kind at its latest scan of that branch at or before ``ts``."""
-    branches = branch_rows(raw)
+    branches = branch_rows(raw, dedupe=False)
     if ts is not None:
         branches = branches.filter(F.col("scan_ts") <= ts)
     latest = branches.groupBy(*KIND).agg(F.max("scan_ts").alias("scan_ts"))
@@ -60,7 +60,7 @@ def subscription_changes(raw: DataFrame, cohort: DataFrame | None = None) -> Dat
 
     ``cohort`` (one ``user_id`` column) limits the users; by default every scanned user.
     """
-    branches = branch_rows(raw)
+    branches = branch_rows(raw, dedupe=False)
     if cohort is not None:
         branches = branches.join(cohort.select("user_id"), "user_id", "left_semi")
     seq = number_scans(branches.select(*KIND, "scan_ts").distinct(), KIND)

@@ -63,18 +63,18 @@ def normalize_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_groups(spark: SparkSession, root: str) -> DataFrame:
     """One current row per group, labelled insert, update or same."""
-    return groups.upsert_groups(groups.normalize_groups(Tables(spark, root).group_pages))
+    return groups.upsert_groups(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
 
 
 def group_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     """Name and screen-name versions of each group with validity intervals."""
-    return groups.group_attribute_history(groups.normalize_groups(Tables(spark, root).group_pages))
+    return groups.group_attribute_history(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
 
 
 def refresh_groups(spark: SparkSession, root: str, n: int = 200000) -> DataFrame:
     """Latest landed attributes of the ``n`` most subscribed groups."""
     top = top_groups(spark, root, n).select("group_id", "users_with_grp")
-    info = groups.latest_group_info(groups.normalize_groups(Tables(spark, root).group_pages))
+    info = groups.latest_group_info(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
     return info.join(top, "group_id").select(
         "group_id", "name", "screen_name", "members_count", "is_banned", "users_with_grp", "info_scan_ts"
     )

@@ -113,7 +113,7 @@ def member_tenure(spark: SparkSession, root: str) -> DataFrame:
 def member_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Complete scan sizes against the group info's member count at that time."""
     t = Tables(spark, root)
-    return reconcile(members.audit_member_counts(t.member_pages), normalize_groups(t.group_pages))
+    return reconcile(members.audit_member_counts(t.member_pages), normalize_groups(t.group_pages, dedupe=False))
 
 
 def assign_batches(spark: SparkSession, root: str, size: int = 1000) -> DataFrame:

@@ -77,7 +77,7 @@ def top_posts_per_wall(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 def repost_origins(spark: SparkSession, root: str) -> DataFrame:
     """Per reposted original post: copying posts and walls."""
-    return posts.repost_origins(normalize_posts(spark, root))
+    return posts.repost_origins(posts.normalize_posts(Tables(spark, root).post_pages, dedupe=False))
 
 
 def posting_hour_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +92,7 @@ def flatten_reactions(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_reactions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct reactions over all six reaction columns."""
-    return reactions.distinct_reactions(flatten_reactions(spark, root))
+    return reactions.distinct_reactions(reactions.flatten_reactions(Tables(spark, root).reaction_pages, dedupe=False))
 
 
 def merge_reactions(spark: SparkSession, root: str) -> DataFrame:

@@ -108,9 +108,14 @@ OBJECT_TABLES = ("member_pages", "post_pages", "photo_pages")
 ARRAY_TABLES = ("reaction_pages", "subscription_pages", "group_pages")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exactly repeated landed rows count once."""
-    return df.dropDuplicates()
+def distinct_rows(df: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Exactly repeated landed rows count once.
+
+    Removing them shuffles whole payloads, so results that repeated rows
+    cannot change (distinct ids, latest states, completeness verdicts) pass
+    ``dedupe=False`` and keep the parse narrow.
+    """
+    return df.dropDuplicates() if dedupe else df
 
 
 def parse_object(payload: Column, schema: T.StructType) -> Column:
@@ -149,14 +154,14 @@ def is_valid_payload(table: str, payload: Column) -> Column:
     raise ValueError(f"unknown landed table {table}")
 
 
-def member_pages(raw: DataFrame) -> DataFrame:
+def member_pages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct member pages with typed ``users``, ``count``, ``last_offset`` and ``valid``.
 
     A page is valid when its payload is a JSON object with a ``users`` array.
     """
     parsed = parse_object(F.col("payload"), MEMBER_PAGE)
     return (
-        distinct_rows(raw)
+        distinct_rows(raw, dedupe)
         .select("scope_id", "scan_ts", "landed_at", "offset", parsed.alias("p"))
         .select(
             "scope_id",
@@ -171,49 +176,49 @@ def member_pages(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_member_pages(raw: DataFrame, require_count: bool = False) -> DataFrame:
-    pages = member_pages(raw).filter("valid")
+def valid_member_pages(raw: DataFrame, require_count: bool = False, dedupe: bool = True) -> DataFrame:
+    pages = member_pages(raw, dedupe).filter("valid")
     if require_count:
         pages = pages.filter(F.col("count").isNotNull())
     return pages.drop("valid")
 
 
-def post_pages(raw: DataFrame) -> DataFrame:
+def post_pages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct valid post pages (JSON objects with an ``items`` array), typed."""
     parsed = parse_object(F.col("payload"), POST_PAGE)
     return (
-        distinct_rows(raw)
+        distinct_rows(raw, dedupe)
         .select("scope_id", "scan_ts", "landed_at", "offset", parsed.alias("p"))
         .filter(is_valid_object(F.col("p")) & F.col("p.items").isNotNull())
         .select("scope_id", "scan_ts", "landed_at", "offset", F.col("p.count").alias("count"), F.col("p.items").alias("items"))
     )
 
 
-def photo_pages(raw: DataFrame) -> DataFrame:
+def photo_pages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct photo pages (JSON objects with ``items``), typed; ``count`` may be null."""
     parsed = parse_object(F.col("payload"), PHOTO_PAGE)
     return (
-        distinct_rows(raw)
+        distinct_rows(raw, dedupe)
         .select("scope_id", "scan_ts", "landed_at", "offset", parsed.alias("p"))
         .filter(is_valid_object(F.col("p")) & F.col("p.items").isNotNull())
         .select("scope_id", "scan_ts", "landed_at", "offset", F.col("p.count").alias("count"), F.col("p.items").alias("items"))
     )
 
 
-def array_entries(raw: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+def array_entries(raw: DataFrame, schema: T.StructType, keep: list[str], dedupe: bool = True) -> DataFrame:
     """One row per object element of a valid array payload: ``keep`` columns, ``pos``, ``e`` (parsed)."""
     return (
-        distinct_rows(raw)
+        distinct_rows(raw, dedupe)
         .select(*keep, F.posexplode(raw_elements(F.col("payload"))).alias("pos", "raw"))
         .select(*keep, "pos", parse_element(F.col("raw"), schema).alias("e"))
         .filter(F.col("e").isNotNull())
     )
 
 
-def reaction_records(raw: DataFrame) -> DataFrame:
+def reaction_records(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records of valid reaction batches, with the batch row's columns."""
     keep = ["scope_id", "scan_ts", "landed_at", "offset", "variant"]
-    return array_entries(raw, REACTION_RECORD, keep).select(
+    return array_entries(raw, REACTION_RECORD, keep, dedupe).select(
         *keep,
         "pos",
         F.col("e.post_id").alias("post_id"),
@@ -225,11 +230,11 @@ def reaction_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def subscription_entries(raw: DataFrame) -> DataFrame:
+def subscription_entries(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Object entries with a ``user_id`` of valid subscription batches."""
     keep = ["scan_ts", "landed_at", "offset"]
     return (
-        array_entries(raw, SUBSCRIPTION_ENTRY, keep)
+        array_entries(raw, SUBSCRIPTION_ENTRY, keep, dedupe)
         .filter(F.col("e.user_id").isNotNull())
         .select(
             *keep,
@@ -241,11 +246,11 @@ def subscription_entries(raw: DataFrame) -> DataFrame:
     )
 
 
-def group_entries(raw: DataFrame) -> DataFrame:
+def group_entries(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Object entries with an ``id`` of valid group-info batches."""
     keep = ["scan_ts", "landed_at", "offset"]
     return (
-        array_entries(raw, GROUP_ENTRY, keep)
+        array_entries(raw, GROUP_ENTRY, keep, dedupe)
         .filter(F.col("e.id").isNotNull())
         .select(*keep, "pos", "e.*")
     )
