@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialscope.operators.members import SCAN, scan_audit
+from socialscope.operators.members import SCAN, scan_audit, scan_presences
 from socialscope.sources.landed import valid_member_pages
 
 CHANGE_COLUMNS = ["group_id", "user_id", "action_type", "action_dt"]
@@ -67,14 +67,15 @@ def diff_presences(present: DataFrame, scope: list[str], item: str) -> DataFrame
     )
 
 
-def complete_member_scans(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def complete_member_scans(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Valid pages (objects with a users array) and the audit of their scans.
 
     Repeated landed rows are kept: they change neither distinct ids, nor the
     highest-offset count, nor therefore any verdict or change.
     """
     pages = valid_member_pages(raw, dedupe=False)
-    return pages, scan_audit(pages)
+    present = scan_presences(pages)
+    return pages, present, scan_audit(pages, present)
 
 
 def membership_changes(raw: DataFrame, groups: DataFrame | None = None, exclude_scans: DataFrame | None = None) -> DataFrame:
@@ -87,11 +88,11 @@ def membership_changes(raw: DataFrame, groups: DataFrame | None = None, exclude_
         raw = raw.join(groups.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
     if exclude_scans is not None:
         raw = raw.join(exclude_scans.select(*SCAN), SCAN, "left_anti")
-    pages, audit = complete_member_scans(raw)
+    _, scans, audit = complete_member_scans(raw)
     seq = number_scans(audit.filter("is_complete"), ["scope_id"])
-    present = pages.join(seq, SCAN).select(
+    present = scans.join(seq, SCAN).select(
         F.col("scope_id").alias("group_id"),
-        F.explode("users").alias("user_id"),
+        "user_id",
         "idx",
         "scan_ts",
         "next_ts",
@@ -173,7 +174,7 @@ def member_tenure(changes: DataFrame, last_complete: DataFrame) -> DataFrame:
 
 def last_complete_scans(raw: DataFrame) -> DataFrame:
     """``group_id, last_scan_ts``: each group's latest complete member scan."""
-    _, audit = complete_member_scans(raw)
+    _, _, audit = complete_member_scans(raw)
     return audit.filter("is_complete").groupBy(F.col("scope_id").alias("group_id")).agg(
         F.max("scan_ts").alias("last_scan_ts")
     )

@@ -42,7 +42,17 @@ def member_page_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def scan_audit(pages: DataFrame) -> DataFrame:
+def scan_presences(pages: DataFrame) -> DataFrame:
+    """Distinct ``(scope_id, scan_ts, user_id)`` of validated pages.
+
+    Keyed by the user as well as the scan, so a scan of a huge group spreads
+    over every task.  The audit and the change log both start from this
+    frame, so Spark plans its exchange once and reuses it.
+    """
+    return pages.select(*SCAN, F.explode("users").alias("user_id")).distinct()
+
+
+def scan_audit(pages: DataFrame, presences: DataFrame | None = None) -> DataFrame:
     """Audit rows of the scans in ``pages`` (already validated, one row per distinct page).
 
     ``reported_count`` is the count on the page with the highest offset (latest
@@ -53,11 +63,8 @@ def scan_audit(pages: DataFrame) -> DataFrame:
         F.sum(F.size("users")).cast("bigint").alias("listed"),
         F.max_by("count", F.struct("offset", "landed_at")).alias("reported_count"),
     )
-    distinct = (
-        pages.select(*SCAN, F.explode("users").alias("user_id"))
-        .groupBy(*SCAN)
-        .agg(F.count_distinct("user_id").alias("distinct_users"))
-    )
+    present = scan_presences(pages) if presences is None else presences
+    distinct = present.groupBy(*SCAN).agg(F.count(F.lit(1)).alias("distinct_users"))
     return (
         per_page.join(distinct, SCAN, "left")
         .withColumn("distinct_users", F.coalesce("distinct_users", F.lit(0)).cast("bigint"))
