@@ -11,7 +11,7 @@ from socialscope.operators import changes, members, ordering, overlap
 from socialscope.operators.groups import member_count_reconciliation as reconcile
 from socialscope.operators.groups import normalize_groups
 from socialscope.operators.photos import ntz
-from socialscope.sources.sinks import literal_rows
+from socialscope.sources.sinks import literal_rows, replace_partition
 from socialscope.tables import Tables
 
 
@@ -50,12 +50,22 @@ def late_scans(spark: SparkSession, root: str) -> DataFrame:
     return members.late_scans(Tables(spark, root).member_pages)
 
 
-def stage_member_batch(spark: SparkSession, root: str, day: str | dt.date | None = None) -> DataFrame:
-    """Flattened member rows of one UTC day of scans (default: the day of the latest scan)."""
+def stage_member_batch(
+    spark: SparkSession, root: str, day: str | dt.date | None = None, store: str | None = None
+) -> DataFrame:
+    """Flattened member rows of one UTC day of scans (default: the day of the latest scan).
+
+    With ``store``, the rows replace that day's ``day=<D>`` partition there
+    (an empty day clears it), so a rerun leaves the same staged rows.
+    """
     raw = Tables(spark, root).member_pages
     if day is None:
         day = raw.agg(F.max(F.to_date("scan_ts"))).first()[0]
-    return members.stage_member_batch(raw, day)
+    rows = members.stage_member_batch(raw, day)
+    if store is None:
+        return rows
+    replace_partition(rows.withColumn("day", F.lit(str(day))), store, "day", str(day))
+    return spark.read.parquet(f"{store}/day={day}")
 
 
 def membership_changes(spark: SparkSession, root: str) -> DataFrame:
