@@ -92,3 +92,19 @@ def approx_group_popularity(current: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(F.col("subscribed_on").alias("group_id"))
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
     )
+
+
+def subscription_growth_daily(subscription_log: DataFrame) -> DataFrame:
+    """Per group and day: users who subscribed, who left, and the net change.
+
+    ``subscription_log`` is the output of :func:`subscription_changes`; only
+    group subscriptions (``is_group = 1``) count.
+    """
+    groups_only = subscription_log.filter(F.col("is_group") == 1)
+    enters = F.count(F.when(F.col("action_type") == "enter", 1))
+    exits = F.count(F.when(F.col("action_type") == "exit", 1))
+    return (
+        groups_only.groupBy(F.col("subscribed_on").alias("group_id"), F.to_date("action_dt").alias("day"))
+        .agg(enters.alias("enters"), exits.alias("exits"))
+        .withColumn("net", F.col("enters") - F.col("exits"))
+    )

@@ -141,3 +141,8 @@ def multi_hop_extension(
     """Rounds of audience extension, each scoring against the grown pool."""
     t = Tables(spark, root)
     return audience.multi_hop_extension(t.member_pages, t.subscription_pages, t.group_pages, seed_group, top_n, rounds)
+
+
+def subscription_growth_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per group and day, users subscribing and unsubscribing: the user-side growth of each group."""
+    return subscriptions.subscription_growth_daily(refresh_subscriptions(spark, root))

@@ -81,3 +81,8 @@ def campaign_conversion_timing(
     return campaign.campaign_conversion_timing(
         target_changes(spark, root, group_id), campaign_recipients(spark, root, list_name), group_id
     )
+
+
+def campaign_list_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Users on several campaign lists, with the lists and their earliest send."""
+    return campaign.campaign_list_overlap(Tables(spark, root).campaign_sends)
