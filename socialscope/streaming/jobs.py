@@ -101,29 +101,37 @@ def stream_campaign_entries(
 def stream_wall_refresh(spark: SparkSession, root: str, store: str | None = None, days: int = 10) -> DataFrame:
     """Merged recent posts of the default walls as post and reaction pages land.
 
-    Post pages and reaction pages run as two streams into one store; each
-    recomputes the walls it touched, so a late page of an older scan can never
+    Post pages and reaction pages are read as one union stream, so every batch
+    recomputes the walls it touched from all their landed pages and writes
+    their posts and reactions together; a late page of an older scan can never
     replace values of a newer one.  Reaction state is kept under
     ``store/reactions``.
     """
     t = Tables(spark, root)
     store = _store(spark, store, "stream-walls")
     walls = t.wall_sources.select(F.col("source_id").alias("scope_id"))
+    post_stream = landed_stream(spark, t.path("post_pages"), t.read("post_pages").schema).select(
+        F.lit("post").alias("kind"), "scope_id", "scan_ts", "landed_at", "offset",
+        F.lit(None).cast("string").alias("variant"), "payload",
+    )
+    reaction_stream = landed_stream(spark, t.path("reaction_pages"), t.read("reaction_pages").schema).select(
+        F.lit("reaction").alias("kind"), "scope_id", "scan_ts", "landed_at", "offset", "variant", "payload"
+    )
 
-    def post_state(landed: DataFrame) -> dict[str, DataFrame]:
+    def recompute(landed: DataFrame) -> dict[str, DataFrame]:
         scoped = landed.join(walls, "scope_id", "left_semi")
-        state = posts.upsert_posts(scoped, days)
-        scope_id = F.when(F.col("is_posted_by_user") == 1, F.col("source_id")).otherwise(-F.col("source_id"))
-        return {"posts": state.withColumn("scope_id", scope_id)}
+        post_raw = scoped.filter(F.col("kind") == "post").drop("kind", "variant")
+        reaction_raw = scoped.filter(F.col("kind") == "reaction").drop("kind")
+        state = posts.upsert_posts(post_raw, days)
+        merged = reactions.merge_reactions(reaction_raw)
+        post_wall = F.when(F.col("is_posted_by_user") == 1, F.col("source_id")).otherwise(-F.col("source_id"))
+        reaction_wall = F.when(F.col("is_target_a_user") == 1, F.col("target_id")).otherwise(-F.col("target_id"))
+        return {
+            "posts": state.withColumn("scope_id", post_wall),
+            "reactions": merged.withColumn("scope_id", reaction_wall),
+        }
 
-    def reaction_state(landed: DataFrame) -> dict[str, DataFrame]:
-        scoped = landed.join(walls, "scope_id", "left_semi")
-        merged = reactions.merge_reactions(scoped)
-        scope_id = F.when(F.col("is_target_a_user") == 1, F.col("target_id")).otherwise(-F.col("target_id"))
-        return {"reactions": merged.withColumn("scope_id", scope_id)}
-
-    _run(spark, t, "post_pages", f"{store}/post_side", GROUP, post_state)
-    _run(spark, t, "reaction_pages", f"{store}/reaction_side", GROUP, reaction_state)
-    return current_rows(spark, f"{store}/post_side", "posts", GROUP, POST_STATE_SCHEMA + ", scope_id bigint").drop(
-        "scope_id"
+    run_available(
+        post_stream.unionByName(reaction_stream), ScopedRecompute(store, GROUP, recompute), f"{store}/_checkpoint"
     )
+    return current_rows(spark, store, "posts", GROUP, POST_STATE_SCHEMA + ", scope_id bigint").drop("scope_id")

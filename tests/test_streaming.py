@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from socialscope.operators import changes, members
 from socialscope.plans import campaign, walls
 from socialscope.streaming import jobs as streams
+from socialscope.streaming.runner import current_rows
 from socialscope.tables import LIST_TABLES
 from tests.compare import normalized
 from tests.conftest import data_root
@@ -102,3 +103,5 @@ def test_wall_stream_equals_batch(spark, landing):
         land(reactions_part, "reaction_pages", dest)
         result = streams.stream_wall_refresh(spark, dest, store)
     same(result, walls.refresh_walls(spark, src))
+    stored = current_rows(spark, store, "reactions", ["scope_id"], "scope_id bigint").drop("scope_id")
+    same(stored, walls.refresh_wall_reactions(spark, src))
