@@ -1,0 +1,144 @@
+"""Incremental member change log for streams of landed member pages.
+
+The change log of a group at scan ``s`` depends only on scan ``s`` and the
+group's previous complete scan.  So when a batch brings pages of a group, the
+earliest scan it touches, ``start``, bounds what can change: every change
+dated before ``start`` stays as stored.  Each batch therefore
+
+1. stores its landed rows under ``landed/batch=<id>``;
+2. finds, per touched group, ``start`` (lowered to any earlier scan whose
+   late status changed) and the *base*: the latest stored complete scan
+   before ``start``;
+3. parses only the group's pages from the base on, derives changes dated at
+   or after ``start`` and the verdicts of those scans, and stores them keyed by
+   ``(scope_id, scan_ts)`` under ``<output>/batch=<id>``, together with the
+   touched scans.
+
+Scan arrival times need only ``scope_id, scan_ts, landed_at``, which the
+Parquet reader prunes to three narrow columns, so late-scan detection never
+re-reads payloads.  The current result of a scan is its rows in the latest
+batch that touched it; replaying a batch rewrites the same folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from socialscope.operators import changes, members
+from socialscope.streaming.runner import current_rows
+
+SCAN = ["scope_id", "scan_ts"]
+VERDICT_SCHEMA = "scope_id bigint, scan_ts timestamp_ntz, is_complete boolean"
+LATE_SCHEMA = "scope_id bigint, scan_ts timestamp_ntz, arrival timestamp_ntz, newer_scan_ts timestamp_ntz"
+CHANGE_SCHEMA = (
+    "group_id bigint, user_id bigint, action_type string, action_dt timestamp_ntz, scope_id bigint, scan_ts timestamp_ntz"
+)
+
+
+class ChangeLogBatches:
+    """``foreachBatch`` function keeping a member change log current, group by group.
+
+    ``groups`` (a ``scope_id`` column) limits the groups; with ``exclude_late``
+    scans older than an already arrived scan of the same group change nothing
+    and are kept, per group, under ``late``.
+    """
+
+    def __init__(self, store: str, groups: DataFrame | None = None, exclude_late: bool = True):
+        self.store = store.rstrip("/")
+        self.groups = groups
+        self.exclude_late = exclude_late
+
+    def _current(self, spark, name: str, schema: str) -> DataFrame:
+        return current_rows(spark, self.store, name, SCAN, schema)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store = self.store
+        batch.write.mode("overwrite").parquet(f"{store}/landed/batch={batch_id}")
+        arrived = spark.read.parquet(f"{store}/landed/batch={batch_id}").drop("batch")
+        if self.groups is not None:
+            arrived = arrived.join(self.groups, "scope_id", "left_semi")
+        first_touch = arrived.groupBy("scope_id").agg(F.min("scan_ts").alias("start"))
+        history = (
+            spark.read.parquet(f"{store}/landed")
+            .filter(F.col("batch") <= F.lit(batch_id))
+            .drop("batch")
+            .join(first_touch.select("scope_id"), "scope_id", "left_semi")
+        )
+        meta = history.select("scope_id", "scan_ts", "landed_at")
+
+        if self.exclude_late:
+            late = members.late_scans(meta)
+            stored_late = current_rows(spark, f"{store}/late", "late", ["scope_id"], LATE_SCHEMA).select(*SCAN)
+            flipped = (
+                late.select(*SCAN)
+                .join(stored_late, SCAN, "full_outer")
+                .join(first_touch.select("scope_id"), "scope_id", "left_semi")
+                .subtract(late.select(*SCAN).intersect(stored_late))
+                .groupBy("scope_id")
+                .agg(F.min("scan_ts").alias("flip"))
+            )
+            first_touch = first_touch.join(flipped, "scope_id", "left").select(
+                "scope_id", F.least("start", "flip").alias("start")
+            )
+        else:
+            late = None
+
+        verdicts = self._current(spark, "verdicts", VERDICT_SCHEMA)
+        if late is not None:
+            verdicts = verdicts.join(late.select(*SCAN), SCAN, "left_anti")
+        base = (
+            verdicts.filter("is_complete")
+            .join(first_touch, "scope_id")
+            .filter(F.col("scan_ts") < F.col("start"))
+            .groupBy("scope_id")
+            .agg(F.max("scan_ts").alias("base"))
+        )
+        window = first_touch.join(base, "scope_id", "left").select(
+            "scope_id", "start", F.coalesce("base", "start").alias("from_ts")
+        )
+        pages = history.join(window, "scope_id").filter(F.col("scan_ts") >= F.col("from_ts")).drop("start", "from_ts")
+
+        touched = (
+            meta.select(*SCAN)
+            .distinct()
+            .join(window, "scope_id")
+            .filter(F.col("scan_ts") >= F.col("start"))
+            .select(*SCAN)
+        )
+        log = (
+            changes.membership_changes(pages, exclude_scans=late)
+            .join(window.withColumnRenamed("scope_id", "group_id"), "group_id")
+            .filter(F.col("action_dt") >= F.col("start"))
+            .select(*changes.CHANGE_COLUMNS, F.col("group_id").alias("scope_id"), F.col("action_dt").alias("scan_ts"))
+        )
+        _, _, scan_verdicts = changes.complete_member_scans(pages)
+        outputs = {
+            "changes": log,
+            "verdicts": scan_verdicts.join(touched, SCAN, "left_semi").select(*SCAN, "is_complete"),
+            "audit": members.audit_member_counts(pages).join(touched, SCAN, "left_semi"),
+        }
+        touched.write.mode("overwrite").parquet(f"{store}/touched/batch={batch_id}")
+        for name, df in outputs.items():
+            df.write.mode("overwrite").parquet(f"{store}/{name}/batch={batch_id}")
+        if late is not None:
+            # Late scans are kept per group, recomputed whole from the narrow arrival columns.
+            groups = window.select("scope_id")
+            groups.write.mode("overwrite").parquet(f"{store}/late/touched/batch={batch_id}")
+            late.write.mode("overwrite").parquet(f"{store}/late/late/batch={batch_id}")
+
+
+def current_changes(spark, store: str) -> DataFrame:
+    """The change log as of the latest batch: ``group_id, user_id, action_type, action_dt``."""
+    return current_rows(spark, store, "changes", SCAN, CHANGE_SCHEMA).select(*changes.CHANGE_COLUMNS)
+
+
+def current_late_scans(spark, store: str) -> DataFrame:
+    """Late scans as of the latest batch: ``scope_id, scan_ts, arrival, newer_scan_ts``."""
+    return current_rows(spark, f"{store}/late", "late", ["scope_id"], LATE_SCHEMA)
+
+
+def current_audit(spark, store: str, schema: str) -> DataFrame:
+    """One audit row per scan as of the latest batch."""
+    return current_rows(spark, store, "audit", SCAN, schema)

@@ -14,18 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.operators import campaign, changes, members, posts, reactions
+from socialscope.operators import campaign, members, posts, reactions
 from socialscope.plans.defaults import CAMPAIGN_LIST, TARGET_GROUP
 from socialscope.session import scratch_path
+from socialscope.streaming.changelog import ChangeLogBatches, current_changes
 from socialscope.streaming.runner import ScopedRecompute, current_rows, landed_stream, run_available
 from socialscope.tables import Tables
 
-CHANGE_SCHEMA = "group_id bigint, user_id bigint, action_type string, action_dt timestamp_ntz"
 AUDIT_SCHEMA = (
     "scope_id bigint, scan_ts timestamp_ntz, pages bigint, listed bigint, distinct_users bigint, "
     "reported_count bigint, is_complete boolean"
 )
-ENTRY_SCHEMA = "action_dt timestamp_ntz, user_id bigint, sent_at timestamp_ntz"
 POST_STATE_SCHEMA = (
     "source_id bigint, is_posted_by_user int, post_id bigint, comments bigint, likes bigint, reposts bigint, "
     "views bigint, repost_from_source_id_signed bigint, repost_from_post_id bigint, "
@@ -46,6 +45,8 @@ def _run(spark: SparkSession, t: Tables, table: str, store: str, scope: list[str
 def stream_membership_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Change log of the monitored groups from member scans as they land; late scans set aside.
 
+    Each batch re-parses a touched group's pages only from its last complete
+    scan before the pages that arrived (see :mod:`socialscope.streaming.changelog`).
     Side outputs under ``store``: ``late`` (late scans), ``audit`` (one row per scan).
     """
     t = Tables(spark, root)
@@ -53,19 +54,9 @@ def stream_membership_changes(spark: SparkSession, root: str, store: str | None
     monitored = t.monitor_groups.filter(F.col("is_members_scan_enabled") == 1).select(
         F.col("group_id").alias("scope_id")
     )
-
-    def recompute(landed: DataFrame) -> dict[str, DataFrame]:
-        scoped = landed.join(monitored, "scope_id", "left_semi")
-        late = members.late_scans(scoped)
-        log = changes.membership_changes(scoped, exclude_scans=late)
-        return {
-            "changes": log.withColumn("scope_id", F.col("group_id")),
-            "late": late,
-            "audit": members.audit_member_counts(scoped),
-        }
-
-    _run(spark, t, "member_pages", store, GROUP, recompute)
-    return current_rows(spark, store, "changes", GROUP, CHANGE_SCHEMA + ", scope_id bigint").drop("scope_id")
+    stream = landed_stream(spark, t.path("member_pages"), t.read("member_pages").schema)
+    run_available(stream, ChangeLogBatches(store, monitored, exclude_late=True), f"{store}/_checkpoint")
+    return current_changes(spark, store)
 
 
 def stream_scan_audits(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -84,18 +75,18 @@ def stream_campaign_entries(
     list_name: str = CAMPAIGN_LIST,
     store: str | None = None,
 ) -> DataFrame:
-    """Campaign entries into the target group, corrected whenever its member scans land."""
+    """Campaign entries into the target group, corrected whenever its member scans land.
+
+    The target group's change log is kept incrementally, every complete scan
+    counting; entries are its enters paired with the list's sends.
+    """
     t = Tables(spark, root)
     store = _store(spark, store, "stream-entries")
+    target = spark.range(1).select(F.lit(group_id).cast("bigint").alias("scope_id"))
+    stream = landed_stream(spark, t.path("member_pages"), t.read("member_pages").schema)
+    run_available(stream, ChangeLogBatches(store, target, exclude_late=False), f"{store}/_checkpoint")
     recipients = campaign.campaign_recipients(t.campaign_sends, list_name)
-
-    def recompute(landed: DataFrame) -> dict[str, DataFrame]:
-        log = changes.membership_changes(landed.filter(F.col("scope_id") == F.lit(group_id)))
-        entries = campaign.campaign_entries(log, recipients, group_id)
-        return {"entries": entries.withColumn("scope_id", F.lit(group_id).cast("bigint"))}
-
-    _run(spark, t, "member_pages", store, GROUP, recompute)
-    return current_rows(spark, store, "entries", GROUP, ENTRY_SCHEMA + ", scope_id bigint").drop("scope_id")
+    return campaign.campaign_entries(current_changes(spark, store), recipients, group_id)
 
 
 def stream_wall_refresh(spark: SparkSession, root: str, store: str | None = None, days: int = 10) -> DataFrame:

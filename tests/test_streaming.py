@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from socialscope.operators import changes, members
 from socialscope.plans import campaign, walls
 from socialscope.streaming import jobs as streams
+from socialscope.streaming.changelog import current_late_scans
 from socialscope.streaming.runner import current_rows
 from socialscope.tables import LIST_TABLES
 from tests.compare import normalized
@@ -72,6 +73,21 @@ def test_membership_stream_restarts_without_loss(spark, landing):
     assert result.count() == result.dropDuplicates().count()
 
 
+def test_membership_stream_with_pages_landing_out_of_order(spark, landing):
+    src, dest = landing
+    chunks = split_by_arrival(spark, src, "member_pages", dest, 3)
+    store = tempfile.mkdtemp(prefix="store-")
+    for chunk in (chunks[2], chunks[0], chunks[1]):
+        land(chunk, "member_pages", dest)
+        result = streams.stream_membership_changes(spark, dest, store)
+    same(result, expected_stream_changes(spark, src))
+    late = current_late_scans(spark, store)
+    raw = spark.read.parquet(f"{src}/member_pages.parquet")
+    monitored = spark.read.parquet(f"{src}/monitor_groups.parquet").filter("is_members_scan_enabled = 1")
+    scoped = raw.join(monitored.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
+    same(late, members.late_scans(scoped))
+
+
 def test_scan_audit_stream_equals_batch_after_restart(spark, landing):
     src, dest = landing
     chunks = split_by_arrival(spark, src, "member_pages", dest, 2)
