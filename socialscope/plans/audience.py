@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from socialscope.operators import audience, groups, ordering, subscriptions
 from socialscope.operators.photos import ntz
 from socialscope.plans.defaults import SIMILAR_TOP_N, TARGET_GROUP
-from socialscope.sources.sinks import literal_rows
+from socialscope.sources.landed import landing_quarantine
+from socialscope.sources.sinks import append_new_rows, literal_rows, new_version_id, publish_versions, read_current
 from socialscope.tables import Tables
 
 Stamp = str | dt.datetime | None
@@ -30,10 +31,30 @@ def subscriptions_as_of(spark: SparkSession, root: str, ts: Stamp = None) -> Dat
     return subscriptions.subscriptions_as_of(Tables(spark, root).subscription_pages, _ts(ts))
 
 
-def refresh_subscriptions(spark: SparkSession, root: str, cohort: list[int] | None = None) -> DataFrame:
-    """Subscription enters and exits of a cohort (default: every scanned user)."""
+def refresh_subscriptions(
+    spark: SparkSession, root: str, cohort: list[int] | None = None, store: str | None = None
+) -> DataFrame:
+    """Subscription enters and exits of a cohort (default: every scanned user).
+
+    With ``store``: quarantines invalid batches, publishes the current
+    subscriptions of every scanned user (users not scanned are absent from the
+    pages, so theirs are untouched) and appends only new changes to ``log``,
+    so a rerun adds nothing.  Returns the whole stored log.
+    """
+    raw = Tables(spark, root).subscription_pages
     users = None if not cohort else literal_rows(spark, cohort, "user_id")
-    return subscriptions.subscription_changes(Tables(spark, root).subscription_pages, users)
+    log = subscriptions.subscription_changes(raw, users)
+    if store is None:
+        return log
+    current = subscriptions.subscriptions_as_of(raw)
+    if users is not None:
+        current = current.join(users, "user_id", "left_semi")
+    run = new_version_id()
+    landing_quarantine({"subscription_pages": raw}).write.mode("overwrite").parquet(f"{store}/quarantine/run={run}")
+    publish_versions(spark, {"subscriptions": current}, f"{store}/current", run)
+    key = ["user_id", "is_group", "subscribed_on", "action_type", "action_dt"]
+    append_new_rows(spark, log, f"{store}/log", key, run)
+    return spark.read.parquet(f"{store}/log").select(*key)
 
 
 def group_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +82,17 @@ def normalize_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def upsert_groups(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per group, labelled insert, update or same."""
-    return groups.upsert_groups(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
+def upsert_groups(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One current row per group, labelled insert, update or same.
+
+    With ``store``, the table is written as a new version and published only
+    once it is complete, so readers never see a partial table.
+    """
+    current = groups.upsert_groups(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
+    if store is None:
+        return current
+    publish_versions(spark, {"groups": current}, store)
+    return read_current(spark, store, "groups")
 
 
 def group_attribute_history(spark: SparkSession, root: str) -> DataFrame:
@@ -104,10 +133,28 @@ def best_group_per_user(
 
 
 def extend_audience(
-    spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, top_n: int = SIMILAR_TOP_N, as_of: Stamp = None
+    spark: SparkSession,
+    root: str,
+    seed_group: int = TARGET_GROUP,
+    top_n: int = SIMILAR_TOP_N,
+    as_of: Stamp = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """The audience table: seed group to similar groups to their outside members."""
-    return best_group_per_user(spark, root, seed_group, top_n, as_of)
+    """The audience table: seed group to similar groups to their outside members.
+
+    With ``store``, publishes the chosen groups with their run time and the
+    audience table together as one version.
+    """
+    audience_rows = best_group_per_user(spark, root, seed_group, top_n, as_of)
+    if store is None:
+        return audience_rows
+    t = Tables(spark, root)
+    run_time = as_of if as_of is not None else t.group_pages.agg(F.max("scan_ts")).first()[0]
+    chosen = similar_groups(spark, root, seed_group, top_n, as_of).select(
+        "group_id", "k", ntz(run_time).alias("run_time")
+    )
+    publish_versions(spark, {"similar_groups": chosen, "audience": audience_rows}, store)
+    return read_current(spark, store, "audience")
 
 
 def extended_groups(

@@ -7,23 +7,50 @@ from pyspark.sql import functions as F
 
 from socialscope.operators import photos
 from socialscope.sources import landed, text
+from socialscope.sources.sinks import publish_versions, read_current
 from socialscope.tables import LANDED_PAGE_TABLES, Tables
 
 
-def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct landed rows of all page tables whose payload has the wrong shape or is cut off."""
+def landing_quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Distinct landed rows of all page tables whose payload has the wrong shape or is cut off.
+
+    With ``store``, writes them as a new published version of ``quarantine``.
+    Valid rows are not copied: every parser passes on only payloads of the
+    expected shape, so the landed tables stay the single copy of the data.
+    """
     t = Tables(spark, root)
-    return landed.landing_quarantine({name: t.read(name) for name in LANDED_PAGE_TABLES})
+    quarantined = landed.landing_quarantine({name: t.read(name) for name in LANDED_PAGE_TABLES})
+    if store is None:
+        return quarantined
+    publish_versions(spark, {"quarantine": quarantined}, store)
+    return read_current(spark, store, "quarantine")
+
 
+def read_id_list(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Typed user ids of the id list, with their line numbers.
+
+    With ``store``, publishes ``ids`` and ``rejects`` (the other lines with their line numbers).
+    """
+    lines = Tables(spark, root).id_lines
+    ids = text.read_id_list(lines)
+    if store is None:
+        return ids
+    publish_versions(spark, {"ids": ids, "rejects": text.rejected_id_lines(lines)}, store)
+    return read_current(spark, store, "ids")
 
-def read_id_list(spark: SparkSession, root: str) -> DataFrame:
-    """Typed user ids of the id list, with their line numbers."""
-    return text.read_id_list(Tables(spark, root).id_lines)
 
+def wall_dump_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One typed row per post of every wall response in the dump.
 
-def wall_dump_posts(spark: SparkSession, root: str) -> DataFrame:
-    """One typed row per post of every wall response in the dump."""
-    return text.wall_dump_posts(Tables(spark, root).wall_dumps)
+    With ``store``, publishes ``posts`` and ``rejects`` (lines that are not wall
+    responses, with the service's error code and message when there is one).
+    """
+    dumps = Tables(spark, root).wall_dumps
+    found = text.wall_dump_posts(dumps)
+    if store is None:
+        return found
+    publish_versions(spark, {"posts": found, "rejects": text.wall_dump_rejects(dumps)}, store)
+    return read_current(spark, store, "posts")
 
 
 def write_payload_shards(spark: SparkSession, root: str, size: int = 1000, path: str | None = None) -> DataFrame:
@@ -72,11 +99,14 @@ def plan_album_posts(
     start_date: str | None = None,
     excluded: DataFrame | None = None,
     tz: str = "UTC",
+    store: str | None = None,
 ) -> DataFrame:
     """Publishing calendar of one album.
 
     Defaults: the most populous album, posted to its owner's group, starting
-    the day after the owner's latest photo scan.
+    the day after the owner's latest photo scan.  With ``store``, publishes
+    the calendar with the owner's scan audits and, given ``excluded``, the
+    number of distinct photos the exclusion list removed.
     """
     raw = Tables(spark, root).photo_pages
     if owner is None or album_id is None:
@@ -90,4 +120,14 @@ def plan_album_posts(
     if start_date is None:
         last = raw.filter(F.col("scope_id") == F.lit(owner)).agg(F.max(F.date_add(F.to_date("scan_ts"), 1))).first()[0]
         start_date = str(last)
-    return photos.plan_album_posts(raw, owner, album_id, to_group, start_date, excluded, tz)
+    calendar = photos.plan_album_posts(raw, owner, album_id, to_group, start_date, excluded, tz)
+    if store is None:
+        return calendar
+    owner_raw = raw.filter(F.col("scope_id") == F.lit(owner))
+    outputs = {"calendar": calendar, "audit": photos.audit_photo_counts(owner_raw)}
+    scan = photos.latest_scan_ts(owner_raw, owner, complete_only=True)
+    if excluded is not None and scan is not None:
+        items = photos.scan_items(owner_raw, owner, photos.ntz(scan)).filter(F.col("album_id") == F.lit(album_id))
+        outputs["excluded"] = photos.excluded_overlap(items, excluded)
+    publish_versions(spark, outputs, store)
+    return read_current(spark, store, "calendar")

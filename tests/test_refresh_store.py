@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from socialscope.plans import membership, walls
+from socialscope.plans import audience, landing, membership, walls
 from tests.compare import normalized
 from tests.conftest import data_root
 
@@ -29,3 +29,54 @@ def test_refresh_walls_publishes_posts_and_reactions_together(spark):
     version = spark.read.parquet(f"{store}/state/_current").first()[0]
     reactions = spark.read.parquet(f"{store}/state/reactions/v={version}")
     assert normalized(reactions.collect()) == normalized(walls.refresh_wall_reactions(spark, root).collect())
+
+
+def published(spark, store, name):
+    version = spark.read.parquet(f"{store}/_current").first()[0]
+    return spark.read.parquet(f"{store}/{name}/v={version}")
+
+
+def test_stores_of_landing_jobs(spark):
+    root = os.path.join(data_root(), "odd")
+    store = tempfile.mkdtemp(prefix="landing-store-")
+    ids = landing.read_id_list(spark, f"{root}", store=f"{store}/ids")
+    lines = spark.read.parquet(f"{root}/id_lines.parquet").count()
+    assert ids.count() + published(spark, f"{store}/ids", "rejects").count() == lines
+    posts = landing.wall_dump_posts(spark, root, store=f"{store}/dumps")
+    assert normalized(posts.collect()) == normalized(landing.wall_dump_posts(spark, root).collect())
+    rejects = published(spark, f"{store}/dumps", "rejects")
+    assert rejects.filter("error_code IS NOT NULL").count() <= rejects.count()
+    quarantine = landing.landing_quarantine(spark, root, store=f"{store}/quarantine")
+    assert quarantine.count() == landing.landing_quarantine(spark, root).count()
+
+
+def test_calendar_store_reports_exclusions(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    store = tempfile.mkdtemp(prefix="calendar-store-")
+    full = landing.plan_album_posts(spark, root).collect()
+    first_key = full[0].attachments.removeprefix("photo")
+    excluded = spark.createDataFrame([(first_key,), ("-1_1",)], "photo_key string")
+    calendar = landing.plan_album_posts(spark, root, excluded=excluded, store=store).collect()
+    assert len(calendar) == len(full) - sum(r.attachments == full[0].attachments for r in full)
+    assert published(spark, store, "excluded").first().excluded == 1
+    assert published(spark, store, "audit").count() >= 1
+
+
+def test_subscription_refresh_rerun_adds_nothing(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    store = tempfile.mkdtemp(prefix="subs-store-")
+    first = audience.refresh_subscriptions(spark, root, store=store).count()
+    again = audience.refresh_subscriptions(spark, root, store=store)
+    assert again.count() == first == audience.refresh_subscriptions(spark, root).count()
+    current = published(spark, f"{store}/current", "subscriptions")
+    assert current.count() == audience.subscriptions_as_of(spark, root).count()
+
+
+def test_audience_and_groups_are_published(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    store = tempfile.mkdtemp(prefix="audience-store-")
+    rows = audience.extend_audience(spark, root, store=f"{store}/audience")
+    assert normalized(rows.collect()) == normalized(audience.extend_audience(spark, root).collect())
+    assert published(spark, f"{store}/audience", "similar_groups").count() == 10
+    groups_table = audience.upsert_groups(spark, root, store=f"{store}/groups")
+    assert groups_table.count() == audience.upsert_groups(spark, root).count()
