@@ -100,13 +100,39 @@ def group_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     return groups.group_attribute_history(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
 
 
-def refresh_groups(spark: SparkSession, root: str, n: int = 200000) -> DataFrame:
-    """Latest landed attributes of the ``n`` most subscribed groups."""
+REFRESHED = ["group_id", "name", "screen_name", "members_count", "is_banned", "users_with_grp", "info_scan_ts"]
+
+
+def refresh_groups(spark: SparkSession, root: str, n: int = 200000, store: str | None = None) -> DataFrame:
+    """Latest landed attributes of the ``n`` most subscribed groups.
+
+    With ``store``, upserts them into the published groups table there: each
+    refreshed row is labelled ``insert``, ``update`` or ``same`` against the
+    stored one, groups outside the top ``n`` keep their stored rows, and the
+    result is published as a new version.
+    """
+    t = Tables(spark, root)
     top = top_groups(spark, root, n).select("group_id", "users_with_grp")
-    info = groups.latest_group_info(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
-    return info.join(top, "group_id").select(
-        "group_id", "name", "screen_name", "members_count", "is_banned", "users_with_grp", "info_scan_ts"
-    )
+    info = groups.latest_group_info(groups.normalize_groups(t.group_pages, dedupe=False))
+    fresh = info.join(top, "group_id").select(*REFRESHED)
+    if store is None:
+        return fresh
+    stored = read_current(spark, store, "groups")
+    if stored is None:
+        merged = fresh.withColumn("change", F.lit("insert"))
+    else:
+        old = stored.select(*[F.col(c).alias(f"old_{c}") if c != "group_id" else F.col(c) for c in REFRESHED])
+        joined = fresh.join(old, "group_id", "left")
+        attrs = ["name", "screen_name", "members_count", "is_banned"]
+        differs = F.lit(False)
+        for c in attrs:
+            differs = differs | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
+        change = F.when(F.col("old_info_scan_ts").isNull(), "insert").when(differs, "update").otherwise("same")
+        merged = joined.select(*REFRESHED, change.alias("change")).unionByName(
+            stored.join(fresh.select("group_id"), "group_id", "left_anti").select(*REFRESHED, "change")
+        )
+    publish_versions(spark, {"groups": merged}, store)
+    return read_current(spark, store, "groups")
 
 
 def seed_users(spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, as_of: Stamp = None) -> DataFrame:

@@ -80,3 +80,17 @@ def test_audience_and_groups_are_published(spark):
     assert published(spark, f"{store}/audience", "similar_groups").count() == 10
     groups_table = audience.upsert_groups(spark, root, store=f"{store}/groups")
     assert groups_table.count() == audience.upsert_groups(spark, root).count()
+
+
+def test_group_refresh_upserts_and_keeps_the_rest(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    store = tempfile.mkdtemp(prefix="groups-store-")
+    few = audience.refresh_groups(spark, root, n=5, store=store).collect()
+    assert len(few) == 5 and {r.change for r in few} == {"insert"}
+    everything = audience.refresh_groups(spark, root, store=store).collect()
+    by_id = {r.group_id: r for r in everything}
+    assert {r.group_id for r in few} <= set(by_id)
+    assert all(by_id[r.group_id].change == "same" for r in few)
+    assert len(everything) == audience.refresh_groups(spark, root).count()
+    again = audience.refresh_groups(spark, root, n=3, store=store).collect()
+    assert len(again) == len(everything)
