@@ -22,6 +22,7 @@ batch that touched it; replaying a batch rewrites the same folders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,14 +69,17 @@ class ChangeLogBatches:
         )
         meta = history.select("scope_id", "scan_ts", "landed_at")
 
+        keep = StorageLevel.MEMORY_AND_DISK
         if self.exclude_late:
-            late = members.late_scans(meta)
-            stored_late = current_rows(spark, f"{store}/late", "late", ["scope_id"], LATE_SCHEMA).select(*SCAN)
+            late = members.late_scans(meta).persist(keep)
+            stored_late = current_rows(spark, f"{store}/late", "late", ["scope_id"], LATE_SCHEMA).join(
+                first_touch.select("scope_id"), "scope_id", "left_semi"
+            )
+            # Scans late now but not before, or the other way round.
             flipped = (
-                late.select(*SCAN)
-                .join(stored_late, SCAN, "full_outer")
-                .join(first_touch.select("scope_id"), "scope_id", "left_semi")
-                .subtract(late.select(*SCAN).intersect(stored_late))
+                late.select(*SCAN, F.lit(True).alias("now"))
+                .join(stored_late.select(*SCAN, F.lit(True).alias("before")), SCAN, "full_outer")
+                .filter(F.col("now").isNull() | F.col("before").isNull())
                 .groupBy("scope_id")
                 .agg(F.min("scan_ts").alias("flip"))
             )
@@ -95,10 +99,18 @@ class ChangeLogBatches:
             .groupBy("scope_id")
             .agg(F.max("scan_ts").alias("base"))
         )
-        window = first_touch.join(base, "scope_id", "left").select(
-            "scope_id", "start", F.coalesce("base", "start").alias("from_ts")
+        window = (
+            first_touch.join(base, "scope_id", "left")
+            .select("scope_id", "start", F.coalesce("base", "start").alias("from_ts"))
+            .persist(keep)
+        )
+        # Every output of the batch reads these rows; keep them for the batch only.
+        pages = (
+            history.join(window, "scope_id")
+            .filter(F.col("scan_ts") >= F.col("from_ts"))
+            .drop("start", "from_ts")
+            .persist(keep)
         )
-        pages = history.join(window, "scope_id").filter(F.col("scan_ts") >= F.col("from_ts")).drop("start", "from_ts")
 
         touched = (
             meta.select(*SCAN)
@@ -127,6 +139,9 @@ class ChangeLogBatches:
             groups = window.select("scope_id")
             groups.write.mode("overwrite").parquet(f"{store}/late/touched/batch={batch_id}")
             late.write.mode("overwrite").parquet(f"{store}/late/late/batch={batch_id}")
+        for frame in (pages, window, late):
+            if frame is not None:
+                frame.unpersist()
 
 
 def current_changes(spark, store: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,11 @@ class ScopedRecompute:
             .filter(F.col("batch") <= F.lit(batch_id))
             .drop("batch")
             .join(touched, self.scope, "left_semi")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         for name, df in self.recompute(history).items():
             df.write.mode("overwrite").parquet(f"{self.store}/{name}/batch={batch_id}")
+        history.unpersist()
 
 
 def run_available(stream: DataFrame, handler: ScopedRecompute, checkpoint: str) -> None:
