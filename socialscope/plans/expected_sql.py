@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """``{job name: SQL text}`` for every job that has a reference statement."""
+def expected_sql() -> dict[str, str]:
+    """``{job name: SQL text}`` for every job that has an expected-result statement."""
     folder = resources.files("socialscope.plans").joinpath("sql")
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
@@ -21,4 +21,4 @@ def reference_sql() -> dict[str, str]:
     }
 
 
-ORACLE_SQL = reference_sql()
+EXPECTED_SQL = expected_sql()

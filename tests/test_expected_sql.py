@@ -1,17 +1,17 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB over the same tables."""
+"""Every job with an expected-result SQL statement returns the same rows as DuckDB over the same tables."""
 
 import os
 
 import pytest
 
 from socialscope.plans import audience, campaign, landing, membership, walls
-from socialscope.plans.reference_sql import ORACLE_SQL
+from socialscope.plans.expected_sql import EXPECTED_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
 JOBS = {}
 for module in (audience, campaign, landing, membership, walls):
-    for name in ORACLE_SQL:
+    for name in EXPECTED_SQL:
         if getattr(getattr(module, name, None), "__module__", None) == module.__name__:
             JOBS[name] = getattr(module, name)
 
@@ -22,9 +22,9 @@ def folders():
 
 
 @pytest.mark.parametrize("folder", folders())
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_job_matches_expected_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     assert name in JOBS, f"no job named {name}"
-    cols, rows = duckdb_rows(root, ORACLE_SQL[name])
+    cols, rows = duckdb_rows(root, EXPECTED_SQL[name])
     assert_same_rows(JOBS[name](spark, root), cols, rows)
