@@ -4,9 +4,10 @@ A self-join of memberships on the user id would emit every pair of groups of
 every user.  Instead, groups are compared through MinHash signatures and
 locality-sensitive hashing:
 
-1. ``bands * rows`` MinHash values per group: the minimum over its members of
-   ``xxhash64(user_id, i)``.  This is an aggregation with map-side combine, so
-   a group holding a third of all members is reduced in every task first.
+1. ``bands * rows`` MinHash values per group by one-permutation hashing: one
+   hash per member picks a bin and a value, and each bin keeps its minimum.
+   This is an aggregation with map-side combine, so a group holding a third
+   of all members is reduced in every task first.
 2. Each band of ``rows`` consecutive values becomes a bucket key; groups that
    share a bucket in any band are candidates.  A pair with Jaccard index J is
    missed with probability ``(1 - J**rows) ** bands``: below 2e-4 at J = 0.36
@@ -26,11 +27,36 @@ from pyspark.sql import functions as F
 
 
 def minhash_signatures(members: DataFrame, num_hashes: int) -> DataFrame:
-    """``group_id, i, m``: the ``i``-th MinHash value of each group's member set."""
-    return (
-        members.select("group_id", "user_id", F.explode(F.sequence(F.lit(0), F.lit(num_hashes - 1))).alias("i"))
-        .groupBy("group_id", "i")
-        .agg(F.min(F.xxhash64(F.col("user_id"), F.col("i"))).alias("m"))
+    """``group_id, i, m``: ``num_hashes`` MinHash values per group from one hash per member.
+
+    One-permutation hashing: each member's hash picks a bin ``i`` and a value,
+    and a group's signature is the minimum value per bin.  A bin left empty
+    (small groups) takes the value of the next non-empty bin to its right,
+    tagged with the distance, so two sets still agree in a bin with
+    probability equal to their Jaccard index (rotation densification).  The
+    per-group bin map holds at most ``num_hashes`` entries.
+    """
+    h = F.xxhash64(F.col("user_id"))
+    bins = (
+        members.select("group_id", F.pmod(h, F.lit(num_hashes)).cast("int").alias("bin"), h.alias("v"))
+        .groupBy("group_id", "bin")
+        .agg(F.min("v").alias("m"))
+        .groupBy("group_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "m"))).alias("bins"))
+    )
+    k = F.lit(num_hashes)
+
+    def densified(i):
+        candidates = F.transform(
+            F.sequence(F.lit(0), F.lit(num_hashes - 1)),
+            lambda t: F.struct(t.alias("t"), F.element_at("bins", F.pmod(i + t, k)).alias("m")),
+        )
+        first = F.get(F.filter(candidates, lambda c: c["m"].isNotNull()), 0)
+        return F.xxhash64(first["m"], first["t"])
+
+    return bins.select(
+        "group_id",
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)), densified)).alias("i", "m"),
     )
 
 

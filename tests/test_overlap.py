@@ -50,3 +50,17 @@ def test_landed_groups(spark, folder):
     root = os.path.join(data_root(), folder)
     current = [(r.group_id, r.user_id) for r in membership.members_as_of(spark, root).collect()]
     check(membership.approx_group_overlap(spark, root), brute_force(current), 0.3)
+
+
+def test_recall_over_many_pairs_and_tiny_groups(spark):
+    # Made-up groups: 40 pairs sharing half their members (J = 1/3 .. 1/2), tiny twins and singletons.
+    rows = []
+    for p in range(40):
+        base = 100000 * (p + 1)
+        size = 20 + 7 * p
+        shared = size // 2 + p % 5
+        rows += [(2 * p + 1, base + u) for u in range(size)]
+        rows += [(2 * p + 2, base + u) for u in range(size - shared, 2 * size - shared)]
+    rows += [(1001, 1), (1001, 2), (1002, 1), (1002, 2), (1003, 3), (1004, 4)]
+    members = spark.createDataFrame(rows, "group_id bigint, user_id bigint")
+    check(group_overlap(members, 0.3), brute_force(rows), 0.3)
