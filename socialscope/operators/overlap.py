@@ -45,14 +45,17 @@ def minhash_signatures(members: DataFrame, num_hashes: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "m"))).alias("bins"))
     )
     k = F.lit(num_hashes)
+    filled = F.array_sort(F.map_keys("bins"))
 
     def densified(i):
-        candidates = F.transform(
-            F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-            lambda t: F.struct(t.alias("t"), F.element_at("bins", F.pmod(i + t, k)).alias("m")),
+        # A filled bin is looked up directly; an empty one searches the sorted
+        # filled bins, a short list exactly when the group is small.
+        direct = F.element_at("bins", i)
+        following = F.coalesce(F.get(F.filter(filled, lambda b: b >= i), 0), F.get(filled, 0))
+        shift = F.pmod(following - i, k)
+        return F.when(direct.isNotNull(), F.xxhash64(direct, F.lit(0))).otherwise(
+            F.xxhash64(F.element_at("bins", following), shift)
         )
-        first = F.get(F.filter(candidates, lambda c: c["m"].isNotNull()), 0)
-        return F.xxhash64(first["m"], first["t"])
 
     return bins.select(
         "group_id",
