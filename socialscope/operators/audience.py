@@ -157,9 +157,16 @@ def multi_hop_extension(
     only driver-side values are the per-round pool size and selection count.
     """
     spark = member_raw.sparkSession
-    current = subscriptions_as_of(subscription_raw)
-    sizes = sizes_as_of(normalize_groups(group_raw, dedupe=False))
-    members = latest_complete_members(member_raw)
+    checkpoint_dir(spark)
+    # Every round reads these; checkpointing them once keeps the rounds from re-parsing pages.
+    current = (
+        subscriptions_as_of(subscription_raw)
+        .filter(F.col("is_group") == 1)
+        .select("user_id", "is_group", "subscribed_on")
+        .checkpoint(eager=True)
+    )
+    sizes = sizes_as_of(normalize_groups(group_raw, dedupe=False)).checkpoint(eager=True)
+    members = latest_complete_members(member_raw).checkpoint(eager=True)
     pool = seed_users(member_raw, seed_group).checkpoint(eager=True)
     selected = None
     for r in range(1, rounds + 1):
