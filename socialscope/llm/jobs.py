@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.llm import language, likelihood, neighbours, packing, pair_merging, site_quality, token_counts
+from socialscope.llm import language, likelihood, line_dedup, neighbours, packing, pair_merging, site_quality, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -65,3 +65,8 @@ def document_site_quality(spark: SparkSession, root: str) -> DataFrame:
     """Each document's quality given its text and its source; a source's part in one language counts as a path."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     return site_quality.site_quality(documents(spark, root), labels, F.col("source"), F.col("lang"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """The documents without the passages of 50 words or more that an earlier document has."""
+    return line_dedup.without_repeated_passages(documents(spark, root)).select("doc_id", "text", "removed_lines")
