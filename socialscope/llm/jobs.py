@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.llm import language, likelihood, line_dedup, neighbours, packing, pair_merging, site_quality, token_counts
+from socialscope.llm import language, likelihood, line_dedup, neighbours, packing, pair_merging, personal_data, site_quality, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -70,3 +70,12 @@ def document_site_quality(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """The documents without the passages of 50 words or more that an earlier document has."""
     return line_dedup.without_repeated_passages(documents(spark, root)).select("doc_id", "text", "removed_lines")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """How much personal data of each kind a document has, and where."""
+    docs = documents(spark, root)
+    found = personal_data.personal_data(docs, personal_data.learn(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
