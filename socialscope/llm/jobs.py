@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.llm import language, likelihood, line_dedup, neighbours, packing, pair_merging, personal_data, site_quality, token_counts
+from socialscope.llm import language, likelihood, line_dedup, neighbours, packing, pair_merging, personal_data, shingle_join, site_quality, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -79,3 +79,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to: three quarters of the shingles in common."""
+    return shingle_join.near_duplicates(documents(spark, root))
