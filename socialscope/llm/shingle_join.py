@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 
 from socialscope.llm.batches import slices, texts_of
 from socialscope.llm.components import components
+from socialscope.llm.sieve import sifted
 from socialscope.llm.storage import stored
 
 #: The least Jaccard index of a link, as a fraction, so that it is compared exactly.
@@ -86,11 +87,36 @@ def signatures(features: np.ndarray, similar: tuple[int, int] = SIMILAR) -> np.n
 
 
 def sketch(features: np.ndarray) -> np.ndarray:
-    """Bits that tell whether an odd number of features falls on each; sets differ in at least as many features as bits."""
-    odd = np.bincount((scrambled(features) & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    """Bits that tell whether an odd number of features falls on each; sets differ in at least as many features as bits.
+
+    There are as many bits as features or more, a power of two. Halves can be combined with an exclusive
+    or, which gives the sketch of half the length.
+    """
+    bits = 64 * SKETCH_WORDS
+    while bits < len(features):
+        bits *= 2
+    odd = np.bincount((scrambled(features) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def least_apart(lists: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches of rows a and b differ; a longer one is first folded to the other's length."""
+    flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sizes = np.diff(offsets)
+    apart, least = np.zeros(len(a), np.int64), np.minimum(sizes[a], sizes[b])
+
+    def words(rows: np.ndarray, size: int) -> np.ndarray:
+        places = offsets[rows][:, None] + np.arange(size)
+        found, longer = flat[places], sizes[rows] > size
+        found[longer] ^= flat[places[longer] + size]
+        return found
+
+    for size in np.unique(least):
+        own = least == size
+        apart[own] = np.bitwise_count(words(a[own], size) ^ words(b[own], size)).sum(1, dtype=np.int64)
+    return apart
+
+
 def set_table(docs: DataFrame, similar: tuple[int, int], key: str, text: str) -> DataFrame:
     """Each document's number of shingles, a digest and a sketch of their set, and its signatures."""
 
@@ -99,7 +125,8 @@ def set_table(docs: DataFrame, similar: tuple[int, int], key: str, text: str) ->
             sets = [shingles(t) for t in texts_of(part)]
             lists = lambda parts: pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), np.concatenate(parts).view(np.int64))
             digests = [xxh64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
-            columns = [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.int64()), lists([sketch(s) for s in sets]), lists([signatures(s, similar) for s in sets])]
+            full = [sketch(s) for s in sets]
+            columns = [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.int64()), lists(full), lists([signatures(s, similar) for s in sets])]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "sketch", "signatures"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -109,9 +136,14 @@ def set_table(docs: DataFrame, similar: tuple[int, int], key: str, text: str) ->
 def may_link(similar: tuple[int, int]) -> Column:
     """Whether the sketches of sets a and b leave room for a link."""
     part, whole = similar
-    apart = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    words = F.least(F.size("a_sketch"), F.size("b_sketch"))
+    either = lambda x, y: x.bitwiseXOR(y)
+    # Sets of similar size have sketches of the same length, or of twice the length.
+    folded = lambda c: F.when(F.size(c) > words, F.zip_with(F.slice(c, 1, words), F.slice(c, words + 1, words), either)).otherwise(F.col(c))
+    apart = F.aggregate(F.zip_with(folded("a_sketch"), folded("b_sketch"), either), F.lit(0), lambda s, x: s + F.bit_count(x))
     total = F.col("a_n") + F.col("b_n")
-    return (apart * (whole + part) <= total * (whole - part)) & (F.least("a_n", "b_n") * whole >= F.greatest("a_n", "b_n") * part)
+    near_size = F.least("a_n", "b_n") * whole >= F.greatest("a_n", "b_n") * part
+    return F.when(near_size, apart * (whole + part) <= total * (whole - part)).otherwise(False)
 
 
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similar: tuple[int, int], key: str, text: str) -> DataFrame:
@@ -121,7 +153,9 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similar: tuple[int
     known = pairs.join(side("a"), "a").join(side("b"), "b")
     same = (F.col("a_digest") == F.col("b_digest")) & (F.col("a_n") == F.col("b_n"))
     tested = stored(known.where(same | may_link(similar)).select("a", "b", same.alias("same")))
-    texts = lambda name: docs.select(F.col(key).alias(name), F.col(text).alias(f"{name}_text"))
+    open_pairs = tested.where("not same").select("a", "b")
+    near = sifted(docs.select(key, text), key, open_pairs.select("a").union(open_pairs.select("b")))
+    texts = lambda name: near.select(F.col(key).alias(name), F.col(text).alias(f"{name}_text"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, own = None, np.empty(0, np.uint64)
@@ -135,7 +169,7 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similar: tuple[int
                 keep.append(common * whole >= part * (len(own) + len(other) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = tested.where("not same").select("a", "b").join(texts("a"), "a").join(texts("b"), "b").select("a", "b", "a_text", "b_text")
+    both = open_pairs.join(texts("a"), "a").join(texts("b"), "b").select("a", "b", "a_text", "b_text")
     kind = docs.schema[key].dataType.simpleString()
     return tested.where("same").select("a", "b").union(both.mapInArrow(compare, f"a {kind}, b {kind}"))
 
@@ -153,13 +187,13 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int]) -> DataFrame:
             table = table.combine_chunks()
             column = lambda name: table.column(name).to_numpy()
             signature, group, n = column("signature"), column("component"), column("n")
-            sketches = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+            sketches = pa.concat_arrays(table.column("sketch").chunks)
             at, step, found = np.arange(len(signature) - 1), 1, []
             while len(at := at[at + step < len(signature)]) and len(at := at[signature[at] == signature[at + step]]):
-                total = n[at] + n[at + step]
-                apart = np.bitwise_count(sketches[at] ^ sketches[at + step]).sum(1, dtype=np.int64)
-                good = (group[at] != group[at + step]) & (apart * (whole + part) <= total * (whole - part))
-                found.append(np.c_[at[good], at[good] + step])
+                near_size = np.minimum(n[at], n[at + step]) * whole >= np.maximum(n[at], n[at + step]) * part
+                a = at[near_size & (group[at] != group[at + step])]
+                good = least_apart(sketches, a, a + step) * (whole + part) <= (n[a] + n[a + step]) * (whole - part)
+                found.append(np.c_[a[good], a[good] + step])
                 step += 1
             found = np.concatenate([np.empty((0, 2), np.int64), *found])
             ids = table.column("id").combine_chunks()
