@@ -22,9 +22,9 @@ from socialscope.llm.splitting import split_units
 from socialscope.llm.vocabulary import Vocabulary, load_vocabulary
 
 #: Encoded units that a worker keeps before it starts anew.
-MAX_UNITS = 800_000
+MAX_UNITS = 250_000
 #: Text in one slice: larger slices share more of the work for each rank.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 _GONE = -1
 
 
