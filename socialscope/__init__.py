@@ -8,4 +8,4 @@ publishing calendars.  Every job is a DataFrame plan built from Spark's own
 functions.
 """
 
-__all__ = ["session", "tables", "queries"]
+__all__ = ["session", "tables"]

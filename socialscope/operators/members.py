@@ -78,14 +78,14 @@ def audit_member_counts(raw: DataFrame) -> DataFrame:
     return scan_audit(valid_member_pages(raw, require_count=True))
 
 
-def approx_scan_distinct_members(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of each scan's distinct members (``rsd`` relative standard deviation)."""
+def approx_scan_distinct_members(raw: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of each scan's distinct members, from sketches of 2 ** ``precision`` buckets."""
     pages = valid_member_pages(raw, require_count=True)
     reported = pages.groupBy(*SCAN).agg(F.max_by("count", F.struct("offset", "landed_at")).alias("reported_count"))
     estimate = (
         pages.select(*SCAN, F.explode_outer("users").alias("user_id"))
         .groupBy(*SCAN)
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_estimate"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)), F.lit(0)).cast("double").alias("distinct_estimate"))
     )
     return estimate.join(reported, SCAN).select(*SCAN, "distinct_estimate", "reported_count")
 

@@ -11,7 +11,7 @@ from socialscope.operators import audience, groups, ordering, subscriptions
 from socialscope.operators.photos import ntz
 from socialscope.plans.defaults import SIMILAR_TOP_N, TARGET_GROUP
 from socialscope.sources.landed import landing_quarantine
-from socialscope.sources.sinks import append_new_rows, literal_rows, new_version_id, publish_versions, read_current
+from socialscope.sources.sinks import kept_outside, literal_rows, new_version_id, publish_versions, read_current
 from socialscope.tables import Tables
 
 Stamp = str | dt.datetime | None
@@ -49,12 +49,13 @@ def refresh_subscriptions(
     current = subscriptions.subscriptions_as_of(raw)
     if users is not None:
         current = current.join(users, "user_id", "left_semi")
+    current = kept_outside(spark, current, f"{store}/current", "subscriptions", users)
+    log = kept_outside(spark, log, f"{store}/log", "changes", users)
     run = new_version_id()
     landing_quarantine({"subscription_pages": raw}).write.mode("overwrite").parquet(f"{store}/quarantine/run={run}")
     publish_versions(spark, {"subscriptions": current}, f"{store}/current", run)
-    key = ["user_id", "is_group", "subscribed_on", "action_type", "action_dt"]
-    append_new_rows(spark, log, f"{store}/log", key, run)
-    return spark.read.parquet(f"{store}/log").select(*key)
+    publish_versions(spark, {"changes": log}, f"{store}/log", run)
+    return read_current(spark, f"{store}/log", "changes")
 
 
 def group_popularity(spark: SparkSession, root: str) -> DataFrame:

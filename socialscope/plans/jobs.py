@@ -1,10 +1,10 @@
-"""Write sides of the refresh jobs: quarantine, audits, append-only logs and published state.
+"""Write sides of the refresh jobs: quarantine, audits, change logs and published state.
 
 Layout under a job's ``store`` folder:
 
 * ``quarantine/<table>/run=<id>``: landed rows whose payload has the wrong shape;
 * ``audit`` (published versions): one audit row per scan;
-* ``growth/run=<id>``: the append-only change log, only rows not stored before;
+* ``growth`` (published versions): the change log, corrected where a late scan changed it;
 * ``state`` (published versions): posts and reactions, switched together.
 """
 
@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 
 from socialscope.operators import members, reactions
 from socialscope.sources.landed import landing_quarantine
-from socialscope.sources.sinks import append_new_rows, new_version_id, publish_versions, read_current, read_or_none
+from socialscope.sources.sinks import kept_outside, new_version_id, publish_versions, read_current
 
 CHANGE_KEY = ["group_id", "user_id", "action_type", "action_dt"]
 
 
 def store_member_refresh(spark: SparkSession, raw: DataFrame, scope: DataFrame, log: DataFrame, store: str) -> DataFrame:
-    """Writes quarantine, audits and new changes of the scoped groups; returns the whole stored log."""
+    """Publishes quarantine, audits and changes of the scoped groups, keeping the others'; returns the whole log."""
     run = new_version_id()
     scoped = raw.join(scope.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
     landing_quarantine({"member_pages": scoped}).write.mode("overwrite").parquet(
         f"{store}/quarantine/member_pages/run={run}"
     )
-    publish_versions(spark, {"audit": members.audit_member_counts(scoped)}, f"{store}/audit", run)
-    append_new_rows(spark, log, f"{store}/growth", CHANGE_KEY, run)
-    return spark.read.parquet(f"{store}/growth").select(*CHANGE_KEY)
+    audit = members.audit_member_counts(scoped)
+    audit = kept_outside(spark, audit, f"{store}/audit", "audit", scope.select(F.col("group_id").alias("scope_id")))
+    log = kept_outside(spark, log.select(*CHANGE_KEY), f"{store}/growth", "changes", scope.select("group_id"))
+    publish_versions(spark, {"audit": audit}, f"{store}/audit", run)
+    publish_versions(spark, {"changes": log}, f"{store}/growth", run)
+    return read_current(spark, f"{store}/growth", "changes")
 
 
 def store_wall_refresh(
@@ -50,8 +53,3 @@ def store_wall_refresh(
     )
     return read_current(spark, f"{store}/state", "posts")
 
-
-def stored_log(spark: SparkSession, store: str) -> DataFrame | None:
-    """The change log written by :func:`store_member_refresh`, or None before the first run."""
-    log = read_or_none(spark, f"{store}/growth")
-    return None if log is None else log.select(*CHANGE_KEY)

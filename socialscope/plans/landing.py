@@ -61,9 +61,13 @@ def write_payload_shards(spark: SparkSession, root: str, size: int = 1000, path:
     return shards
 
 
-def default_album(raw: DataFrame):
-    """``(owner, album_id)`` with the most landed photo items, ties to the smaller ids."""
+def default_album(raw: DataFrame, owner: int | None, album_id: int | None):
+    """``(owner, album_id)`` with the most landed photo items, ties to the smaller ids, within what is given."""
+    if owner is not None:
+        raw = raw.where(F.col("scope_id") == F.lit(owner))
     items = landed.photo_pages(raw).select("scope_id", F.explode("items.album_id").alias("album_id"))
+    if album_id is not None:
+        items = items.where(F.col("album_id") == F.lit(album_id))
     row = (
         items.groupBy("scope_id", "album_id")
         .count()
@@ -84,7 +88,7 @@ def album_photos(
     """One album's photo keys in source order (default: the most populous album)."""
     raw = Tables(spark, root).photo_pages
     if owner is None or album_id is None:
-        owner, album_id = default_album(raw)
+        owner, album_id = default_album(raw, owner, album_id)
     if owner is None:
         return spark.createDataFrame([], "position bigint, photo_key string, album_id bigint")
     return photos.album_photos(raw, owner, album_id, scan)
@@ -110,7 +114,7 @@ def plan_album_posts(
     """
     raw = Tables(spark, root).photo_pages
     if owner is None or album_id is None:
-        owner, album_id = default_album(raw)
+        owner, album_id = default_album(raw, owner, album_id)
     if owner is None:
         return spark.createDataFrame(
             [], "position bigint, owner_id bigint, from_group int, attachments string, publish_date bigint"

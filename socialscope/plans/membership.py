@@ -30,9 +30,9 @@ def audit_member_counts(spark: SparkSession, root: str) -> DataFrame:
     return members.audit_member_counts(Tables(spark, root).member_pages)
 
 
-def approx_scan_distinct_members(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_scan_distinct_members(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
     """HyperLogLog distinct-member estimate per scan, with the exact reported count."""
-    return members.approx_scan_distinct_members(Tables(spark, root).member_pages, rsd)
+    return members.approx_scan_distinct_members(Tables(spark, root).member_pages, precision)
 
 
 def pending_member_pages(spark: SparkSession, root: str, page_size: int = 1000) -> DataFrame:

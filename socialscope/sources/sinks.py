@@ -57,35 +57,15 @@ def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{root}/{column}={value}")
 
 
-def append_new_rows(spark: SparkSession, df: DataFrame, root: str, key: list[str], run_id: str | None = None) -> DataFrame:
-    """Appends rows whose ``key`` is not stored yet, in their own ``run=`` folder; returns them.
+def kept_outside(spark: SparkSession, rows: DataFrame, root: str, name: str, scope: DataFrame | None) -> DataFrame:
+    """``rows`` with the published rows of ``name`` that lie outside ``scope`` (one column of ids).
 
-    The new rows are checkpointed before the write, so the anti-join never
-    reads the folder being written, and a rerun appends nothing.
+    A run over part of the ids replaces what is published for these alone; without a scope it replaces all.
     """
-    existing = read_or_none(spark, root)
-    fresh = df if existing is None else df.join(existing.select(*key).distinct(), key, "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    fresh.write.mode("overwrite").parquet(f"{root}/run={run_id or new_version_id()}")
-    return fresh
-
-
-def write_table(df: DataFrame, target: str, mode: str = "append", fmt: str = "parquet") -> None:
-    """Appends or replaces a table: a catalog name when ``fmt`` is ``table``, else a path."""
-    writer = df.write.mode(mode)
-    if fmt == "table":
-        writer.saveAsTable(target)
-    else:
-        writer.format(fmt).save(target)
-
-
-def read_table(spark: SparkSession, source: str, query: str | None = None) -> DataFrame:
-    """A catalog table or view, a SQL result (``query``), or a Parquet path."""
-    if query is not None:
-        return spark.sql(query)
-    if "/" in source:
-        return spark.read.parquet(source)
-    return spark.table(source)
+    stored = None if scope is None else read_current(spark, root, name)
+    if stored is None:
+        return rows
+    return rows.unionByName(stored.join(scope.distinct(), scope.columns, "left_anti"))
 
 
 def literal_rows(spark: SparkSession, values, column: str, type_name: str = "bigint") -> DataFrame:

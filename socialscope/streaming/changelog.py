@@ -50,16 +50,16 @@ class ChangeLogBatches:
         self.groups = groups
         self.exclude_late = exclude_late
 
-    def _current(self, spark, name: str, schema: str) -> DataFrame:
-        return current_rows(spark, self.store, name, SCAN, schema)
+    def _current(self, spark, name: str, schema: str, before: int) -> DataFrame:
+        return current_rows(spark, self.store, name, SCAN, schema, before)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = self.store
+        if self.groups is not None:
+            batch = batch.join(self.groups, "scope_id", "left_semi")
         batch.write.mode("overwrite").parquet(f"{store}/landed/batch={batch_id}")
         arrived = spark.read.parquet(f"{store}/landed/batch={batch_id}").drop("batch")
-        if self.groups is not None:
-            arrived = arrived.join(self.groups, "scope_id", "left_semi")
         first_touch = arrived.groupBy("scope_id").agg(F.min("scan_ts").alias("start"))
         history = (
             spark.read.parquet(f"{store}/landed")
@@ -72,7 +72,7 @@ class ChangeLogBatches:
         keep = StorageLevel.MEMORY_AND_DISK
         if self.exclude_late:
             late = members.late_scans(meta).persist(keep)
-            stored_late = current_rows(spark, f"{store}/late", "late", ["scope_id"], LATE_SCHEMA).join(
+            stored_late = current_rows(spark, f"{store}/late", "late", ["scope_id"], LATE_SCHEMA, batch_id).join(
                 first_touch.select("scope_id"), "scope_id", "left_semi"
             )
             # Scans late now but not before, or the other way round.
@@ -89,7 +89,7 @@ class ChangeLogBatches:
         else:
             late = None
 
-        verdicts = self._current(spark, "verdicts", VERDICT_SCHEMA)
+        verdicts = self._current(spark, "verdicts", VERDICT_SCHEMA, batch_id)
         if late is not None:
             verdicts = verdicts.join(late.select(*SCAN), SCAN, "left_anti")
         base = (

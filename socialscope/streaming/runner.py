@@ -82,13 +82,20 @@ def run_available(stream: DataFrame, handler: ScopedRecompute, checkpoint: str)
     query.awaitTermination()
 
 
-def current_rows(spark: SparkSession, store: str, name: str, scope: list[str], schema: str) -> DataFrame:
-    """Rows of ``name`` from the latest batch that touched each scope; empty before any batch."""
+def current_rows(
+    spark: SparkSession, store: str, name: str, scope: list[str], schema: str, before: int | None = None
+) -> DataFrame:
+    """Rows of ``name`` from the latest batch that touched each scope; empty before any batch.
+
+    A batch passes its own number as ``before``, so that a replay never reads what its first attempt wrote.
+    """
     store = store.rstrip("/")
     try:
         touched = spark.read.parquet(f"{store}/touched")
         rows = spark.read.parquet(f"{store}/{name}")
     except AnalysisException:  # nothing landed yet: no batch folder exists
         return spark.createDataFrame([], schema)
+    if before is not None:
+        touched = touched.filter(F.col("batch") < F.lit(before))
     latest = touched.groupBy(*scope).agg(F.max("batch").alias("batch"))
     return rows.join(latest, scope + ["batch"], "left_semi").drop("batch")

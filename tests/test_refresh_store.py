@@ -94,3 +94,21 @@ def test_group_refresh_upserts_and_keeps_the_rest(spark):
     assert len(everything) == audience.refresh_groups(spark, root).count()
     again = audience.refresh_groups(spark, root, n=3, store=store).collect()
     assert len(again) == len(everything)
+
+
+def test_cohort_refresh_keeps_the_other_users(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    store = tempfile.mkdtemp(prefix="cohort-store-")
+    log = audience.refresh_subscriptions(spark, root, store=store).count()
+    before = published(spark, f"{store}/current", "subscriptions")
+    again = audience.refresh_subscriptions(spark, root, cohort=[before.first().user_id], store=store).count()
+    after = published(spark, f"{store}/current", "subscriptions")
+    assert again == log
+    assert normalized(after.collect()) == normalized(before.collect())
+
+
+def test_given_owner_limits_the_default_album(spark):
+    root = os.path.join(data_root(), "sf0.1")
+    owners = [r[0] for r in spark.read.parquet(f"{root}/photo_pages.parquet").select("scope_id").distinct().collect()]
+    for owner in owners[:2]:
+        assert all(r.photo_key.startswith(f"{owner}_") for r in landing.album_photos(spark, root, owner=owner).collect())
