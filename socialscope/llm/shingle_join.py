@@ -113,7 +113,7 @@ def least_apart(lists: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
     for size in np.unique(least):
         own = least == size
-        apart[own] = np.bitwise_count(words(a[own], size) ^ words(b[own], size)).sum(1, dtype=np.int64)
+        apart[own] = np.bitwise_count((words(a[own], size) ^ words(b[own], size)).view(np.uint64)).sum(1, dtype=np.int64)
     return apart
 
 
