@@ -7,7 +7,8 @@ must share one with every set similar enough, whatever the differences are. Sets
 their band also give signatures for the band below, so that neighbours across a border meet.
 
 Documents that share a signature are compared with the first one that has it. Those that this leaves in
-different groups are then compared with each other, unless sketches of the sets already rule them out.
+different groups are then compared with each other, nearest first and in rounds, unless sketches of the
+sets already rule them out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ SIMILAR = (3, 4)
 #: Sets of fewer shingles than this have one part for each shingle; bands above double in size.
 FIRST_BAND = 64
 SKETCH_WORDS = 8
+#: With how many documents of other groups one is compared first; four times as many in each further round.
+FIRST_PARTNERS = 4
+#: Pairs that a task holds before it drops all but each document's nearest.
+KEPT_PAIRS = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -100,7 +105,10 @@ def sketch(features: np.ndarray) -> np.ndarray:
 
 
 def least_apart(lists: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """In how many bits the sketches of rows a and b differ; a longer one is first folded to the other's length."""
+    """In how many bits the sketches of rows a and b differ; a longer one is first folded to the other's length.
+
+    Words are counted as unsigned: of a negative number, numpy counts the bits of its absolute value.
+    """
     flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
     sizes = np.diff(offsets)
     apart, least = np.zeros(len(a), np.int64), np.minimum(sizes[a], sizes[b])
@@ -174,11 +182,23 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similar: tuple[int
     return tested.where("same").select("a", "b").union(both.mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
-def cross_pairs(meetings: DataFrame, similar: tuple[int, int]) -> DataFrame:
+def places(sorted_values: np.ndarray) -> np.ndarray:
+    """The place of each value among its equals, from 0."""
+    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
+
+
+def nearest(found: np.ndarray, most: int) -> np.ndarray:
+    """Of rows (from, to, distance), the ``most`` with the least distance for each ``from``, nearest first."""
+    found = found[np.lexsort((found[:, 1], found[:, 2], found[:, 0]))]
+    return found[places(found[:, 0]) < most]
+
+
+def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> DataFrame:
     """Pairs with a common signature but different groups that the sketches don't rule out.
 
     Rows are sorted by signature and each is compared with the next, then with the one after it, and so on
-    while any signature has rows left, all of a task's rows at once.
+    while any signature has rows left, all of a task's rows at once. Documents outside the group of their
+    signature's first one give pairs with the ``most`` nearest others; ``cut`` tells whether one had more.
     """
     part, whole = similar
 
@@ -187,17 +207,25 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int]) -> DataFrame:
             table = table.combine_chunks()
             column = lambda name: table.column(name).to_numpy()
             signature, group, n = column("signature"), column("component"), column("n")
+            outside = group != group[np.searchsorted(signature, signature)]
             sketches = pa.concat_arrays(table.column("sketch").chunks)
-            at, step, found = np.arange(len(signature) - 1), 1, []
+            at, step, found, waiting = np.arange(len(signature) - 1), 1, [np.empty((0, 3), np.int64)], 0
             while len(at := at[at + step < len(signature)]) and len(at := at[signature[at] == signature[at + step]]):
                 near_size = np.minimum(n[at], n[at + step]) * whole >= np.maximum(n[at], n[at + step]) * part
                 a = at[near_size & (group[at] != group[at + step])]
-                good = least_apart(sketches, a, a + step) * (whole + part) <= (n[a] + n[a + step]) * (whole - part)
-                found.append(np.c_[a[good], a[good] + step])
+                apart = least_apart(sketches, a, a + step)
+                good = apart * (whole + part) <= (n[a] + n[a + step]) * (whole - part)
+                a, apart = a[good], apart[good]
+                found += [np.c_[a, a + step, apart][outside[a]], np.c_[a + step, a, apart][outside[a + step]]]
+                waiting += 2 * len(a)
+                if waiting > KEPT_PAIRS:
+                    found, waiting = [nearest(np.concatenate(found), most + 1)], 0
                 step += 1
-            found = np.concatenate([np.empty((0, 2), np.int64), *found])
+            best = nearest(np.concatenate(found), most + 1)
+            cut = np.bincount(best[:, 0], minlength=len(signature))[best[:, 0]] > most
+            rows = np.unique(np.c_[best[:, :2].min(1), best[:, :2].max(1), cut][places(best[:, 0]) < most], axis=0)
             ids = table.column("id").combine_chunks()
-            return pa.RecordBatch.from_arrays([ids.take(pa.array(found[:, 0])), ids.take(pa.array(found[:, 1]))], ["a", "b"])
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(rows[:, 0])), ids.take(pa.array(rows[:, 1])), pa.array(rows[:, 2] > 0)], ["a", "b", "cut"])
 
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
@@ -214,7 +242,7 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int]) -> DataFrame:
 
     kind = meetings.schema["id"].dataType.simpleString()
     rows = meetings.repartition("signature").sortWithinPartitions("signature", "id").select("signature", "id", "component", "n", "sketch")
-    return rows.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+    return rows.mapInArrow(compare, f"a {kind}, b {kind}, cut boolean")
 
 
 def near_duplicates(docs: DataFrame, similar: tuple[int, int] = SIMILAR, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -229,14 +257,20 @@ def near_duplicates(docs: DataFrame, similar: tuple[int, int] = SIMILAR, key: st
     shared = stored(shared.where("first < last").drop("last"))
     found = links(shared.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), sets, docs, similar, key, text)
     found = stored(found)
-    groups = components(found)
+    groups, most = components(found), FIRST_PARTNERS
 
-    # Where a signature's documents are in several groups, some were only compared with the first.
+    # Where a signature's documents are in several groups, some were only compared with the first. The nearest
+    # are compared next. What links is one group from then on, so many near copies never meet in all pairs.
     own = lambda name: F.coalesce(name, F.col("id"))
-    grouped = shared.join(groups, "id", "left").withColumn("component", own("component"))
-    split = grouped.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low < high")
-    more = cross_pairs(split.select("signature", "id", "component").join(sets.select("id", "n", "sketch"), "id"), similar)
-    tested = stored(more)
-    if not tested.isEmpty():
-        groups = components(found.union(links(tested, sets, docs, similar, key, text)))
+    while True:
+        grouped = shared.join(groups, "id", "left").withColumn("component", own("component"))
+        split = grouped.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low < high")
+        more = stored(cross_pairs(split.select("signature", "id", "component").join(sets.select("id", "n", "sketch"), "id"), similar, most))
+        if more.isEmpty():
+            break
+        found = stored(found.union(links(more.select("a", "b").distinct(), sets, docs, similar, key, text)))
+        groups = components(found)
+        if more.where("cut").isEmpty():
+            break
+        most *= 4
     return sets.join(groups, "id", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own("component").alias("component_id"))

@@ -38,6 +38,31 @@ def test_near_copies_equal_brute_force(spark):
     assert found == dict(enumerate(group))
 
 
+def test_many_near_copies_meet_in_few_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    base = words(rng, 60).split()
+    # The first differs from the base at its start, the others in one later place each: many of these link only among themselves.
+    texts = [" ".join(["new"] * 5 + base[5:])] + [" ".join([*base[: 20 + i % 36], f"w{i}", *base[21 + i % 36 :]]) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    made, plain = [], shingle_join.cross_pairs
+
+    def counted(*args):
+        pairs = plain(*args).cache()
+        made.append(pairs.select("a", "b").distinct().count())
+        return pairs
+
+    monkeypatch.setattr(shingle_join, "cross_pairs", counted)
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(docs).collect()}
+    group = list(range(len(texts)))
+    for _ in range(4):
+        for i, a in enumerate(texts):
+            for j, b in enumerate(texts[:i]):
+                if group[i] != group[j] and jaccard(a, b):
+                    group[i] = group[j] = min(group[i], group[j])
+    assert found == dict(enumerate(group))
+    assert sum(made) < 20 * len(texts)
+
+
 def docs_n():
     """A column whose name the operators use themselves."""
     from pyspark.sql import functions as F
