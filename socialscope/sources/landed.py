@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 _PARSE_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_STRICT_OPTS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 COUNT = T.StructType([T.StructField("count", T.LongType())])
 
@@ -118,9 +119,21 @@ def distinct_rows(df: DataFrame, dedupe: bool = True) -> DataFrame:
     return df.dropDuplicates() if dedupe else df
 
 
+def strict_json(text: Column) -> Column:
+    """The text if it is one complete JSON value, else null.
+
+    Spark's parser ignores what follows the first value.  So the text is read
+    as an array's first element, before its own hash: text that is cut off,
+    holds several values or goes on after one never gives just these two.
+    """
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), RAW_ARRAY, _STRICT_OPTS)
+    return F.when((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), text)
+
+
 def parse_object(payload: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object; a truncated or non-object payload sets the corrupt field."""
-    return F.from_json(payload, schema, _PARSE_OPTS)
+    """Parse a JSON object; null unless the payload is one complete JSON value, corrupt if that is no object."""
+    return F.from_json(strict_json(payload), schema, _PARSE_OPTS)
 
 
 def is_valid_object(parsed: Column) -> Column:
@@ -128,8 +141,8 @@ def is_valid_object(parsed: Column) -> Column:
 
 
 def raw_elements(payload: Column) -> Column:
-    """A JSON array as raw element texts (objects keep their JSON); null unless an array."""
-    return F.from_json(payload, RAW_ARRAY)
+    """A JSON array as raw element texts (objects keep their JSON); null unless one complete array."""
+    return F.from_json(strict_json(payload), RAW_ARRAY)
 
 
 def is_object_text(element: Column) -> Column:
@@ -143,15 +156,10 @@ def parse_element(element: Column, schema: T.StructType) -> Column:
 
 def is_valid_payload(table: str, payload: Column) -> Column:
     """True when the payload is one complete JSON value of the table's expected shape."""
-    if table in OBJECT_TABLES:
-        probe = F.from_json(payload, T.StructType([T.StructField(CORRUPT, T.StringType())]), _PARSE_OPTS)
-        return F.coalesce(
-            F.startswith(F.ltrim(payload), F.lit("{")) & probe.isNotNull() & probe.getField(CORRUPT).isNull(),
-            F.lit(False),
-        )
-    if table in ARRAY_TABLES:
-        return F.coalesce(raw_elements(payload).isNotNull(), F.lit(False))
-    raise ValueError(f"unknown landed table {table}")
+    if table not in OBJECT_TABLES + ARRAY_TABLES:
+        raise ValueError(f"unknown landed table {table}")
+    opening = r"^[ \t\r\n]*\{" if table in OBJECT_TABLES else r"^[ \t\r\n]*\["
+    return F.coalesce(strict_json(payload).rlike(opening), F.lit(False))
 
 
 def member_pages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
