@@ -10,7 +10,7 @@ locality-sensitive hashing:
    of all members is reduced in every task first.
 2. Each band of ``rows`` consecutive values becomes a bucket key; groups that
    share a bucket in any band are candidates.  A pair with Jaccard index J is
-   missed with probability ``(1 - J**rows) ** bands``: below 2e-4 at J = 0.36
+   missed with probability ``(1 - J**rows) ** bands``: about 2e-6 at J = 0.36
    with the defaults.
 3. Candidates whose sizes alone rule out the threshold are dropped, and the
    rest are verified exactly: the smaller group's members probe the larger
@@ -25,37 +25,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BINS_PER_HASH = 4
+
 
 def minhash_signatures(members: DataFrame, num_hashes: int) -> DataFrame:
     """``group_id, i, m``: ``num_hashes`` MinHash values per group from one hash per member.
 
-    One-permutation hashing: each member's hash picks a bin ``i`` and a value,
-    and a group's signature is the minimum value per bin.  A bin left empty
-    (small groups) takes the value of the next non-empty bin to its right,
-    tagged with the distance, so two sets still agree in a bin with
-    probability equal to their Jaccard index (rotation densification).  The
-    per-group bin map holds at most ``num_hashes`` entries.
+    One-permutation hashing: each member's hash picks a bin and a value, and
+    each bin keeps its minimum.  There are ``BINS_PER_HASH`` bins for each
+    value of the signature, so members of small groups rarely share one.
+    Value ``i`` is that of its own bin; if that is empty, of the filled bin
+    that a hash of ``i`` and the bin puts first.  Two sets thus agree in each
+    value with a probability near their Jaccard index, and a small group's
+    values do not all depend on one bin.
     """
     h = F.xxhash64(F.col("user_id"))
     bins = (
-        members.select("group_id", F.pmod(h, F.lit(num_hashes)).cast("int").alias("bin"), h.alias("v"))
+        members.select("group_id", F.pmod(h, F.lit(num_hashes * BINS_PER_HASH)).cast("int").alias("bin"), h.alias("v"))
         .groupBy("group_id", "bin")
         .agg(F.min("v").alias("m"))
         .groupBy("group_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "m"))).alias("bins"))
     )
-    k = F.lit(num_hashes)
-    filled = F.array_sort(F.map_keys("bins"))
 
     def densified(i):
-        # A filled bin is looked up directly; an empty one searches the sorted
-        # filled bins, a short list exactly when the group is small.
-        direct = F.element_at("bins", i)
-        following = F.coalesce(F.get(F.filter(filled, lambda b: b >= i), 0), F.get(filled, 0))
-        shift = F.pmod(following - i, k)
-        return F.when(direct.isNotNull(), F.xxhash64(direct, F.lit(0))).otherwise(
-            F.xxhash64(F.element_at("bins", following), shift)
-        )
+        # Only small groups have empty bins, and their list of filled ones is short.
+        ranked = F.transform(F.map_entries("bins"), lambda b: F.struct(F.xxhash64(b["key"], i).alias("order"), b["value"].alias("m")))
+        return F.coalesce(F.element_at("bins", i * BINS_PER_HASH), F.array_min(ranked)["m"])
 
     return bins.select(
         "group_id",
@@ -74,7 +70,7 @@ def candidate_pairs(signatures: DataFrame, rows: int) -> DataFrame:
     return a.join(b, ["band", "bucket"]).filter(F.col("group_a") < F.col("group_b")).select("group_a", "group_b").distinct()
 
 
-def group_overlap(members: DataFrame, threshold: float = 0.3, bands: int = 64, rows: int = 2) -> DataFrame:
+def group_overlap(members: DataFrame, threshold: float = 0.3, bands: int = 96, rows: int = 2) -> DataFrame:
     """``group_a, group_b, jaccard`` for candidate pairs whose exact index is at least ``threshold``.
 
     ``members`` holds distinct ``(group_id, user_id)`` pairs.

@@ -52,6 +52,15 @@ def test_landed_groups(spark, folder):
     check(membership.approx_group_overlap(spark, root), brute_force(current), 0.3)
 
 
+@pytest.mark.parametrize(("shared", "own"), [(6, 3), (4, 3)])  # J = 0.5 and J = 0.4
+def test_no_pair_of_small_groups_is_missed(spark, shared, own):
+    size = shared + 2 * own
+    pairs = spark.range(3000).selectExpr("id as pair", f"explode(sequence(0, {size - 1})) as u")
+    sides = pairs.selectExpr("pair", f"pair * {size} + u as user_id", f"explode(array(0, 1)) as side", "u")
+    members = sides.where(f"u < {shared} or (u - {shared}) % 2 = side").selectExpr("2 * pair + side as group_id", "user_id")
+    assert group_overlap(members, 0.3).where("group_a % 2 = 0 and group_b = group_a + 1").count() == 3000
+
+
 def test_recall_over_many_pairs_and_tiny_groups(spark):
     # Made-up groups: 40 pairs sharing half their members (J = 1/3 .. 1/2), tiny twins and singletons.
     rows = []
