@@ -1,101 +1,92 @@
-"""Removing passages that an earlier document has, by aligning documents line by line.
+"""Removing passages that an earlier document has, by hashes of the shortest runs of lines that are long enough.
 
-Each line is linked to the first document that has it, so a line that any number of documents share
-leads to one pair for each of them. The lines of a pair are aligned as in a patience diff, and the
-aligned blocks of enough words are deleted from the later document.
+From each line on, and up to each line, the shortest run of whole lines with enough words gets a hash. Any
+passage that two documents share, however long, is covered by such runs within it, and both documents have
+them all. So a line goes if one of its runs is in a document with a smaller id, and only hashes are grouped:
+no two documents are compared, whatever else they or others have in common.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from socialscope.llm.batches import slices, texts_of
+from socialscope.llm.shingle_join import scrambled
+from socialscope.llm.sieve import sifted
 from socialscope.llm.storage import stored
 
-#: Blocks with fewer words stay: short lines repeat in texts that have nothing else in common.
+#: Passages with fewer words stay: short lines repeat in texts that have nothing else in common.
 LEAST_WORDS = 50
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def numbered(lines: list[int]) -> list[tuple[int, int]]:
-    """Lines with their occurrence number, which makes every line of a document unique."""
-    seen: Counter = Counter()
-    return [(line, seen.update((line,)) or seen[line]) for line in lines]
+def shortest_runs(words: np.ndarray, sizes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the shortest runs of ``least_words`` words start and end, in order, from each line on and up to each line.
+
+    ``words`` has the words of each line, for texts of ``sizes`` lines one after another; no run leaves its text.
+    """
+    total, ends = np.r_[0, np.cumsum(words)], np.cumsum(sizes)
+    line = np.arange(len(words))
+    after = np.searchsorted(total, total[:-1] + least_words)
+    before = np.searchsorted(total, total[1:] - least_words, side="right") - 1
+    onward, back = after <= np.repeat(ends, sizes), before >= np.repeat(ends - sizes, sizes)
+    wide = len(words) + 1
+    return np.divmod(np.unique(np.r_[(line * wide + after)[onward], (before * wide + line + 1)[back]]), wide)
 
 
-def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Blocks of lines of ``later`` (start, end) that ``earlier`` has too.
+def run_hashes(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run's lines in their order, in the same time for long runs as for short ones.
 
-    The longest series of common lines that keeps its order comes first; common lines outside it were
-    moved, and form blocks of their own.
+    A run is hashed as two parts that overlap, each as long as the largest power of two that fits.
     """
-    places = {line: i for i, line in enumerate(numbered(earlier))}
-    pairs = [(j, places[line]) for j, line in enumerate(numbered(later)) if line in places]
-    tops: list[int] = []
-    last: list[int] = []
-    before: list[int] = []
-    for n, (_, i) in enumerate(pairs):
-        pile = bisect_left(tops, i)
-        before.append(last[pile - 1] if pile else -1)
-        tops[pile : pile + 1] = [i]
-        last[pile : pile + 1] = [n]
-    kept, n = set(), last[-1] if last else -1
-    while n >= 0:
-        kept.add(n)
-        n = before[n]
-    blocks = []
-    for series in ([p for n, p in enumerate(pairs) if n in kept], [p for n, p in enumerate(pairs) if n not in kept]):
-        start = 0
-        for n in range(1, len(series) + 1):
-            if n == len(series) or (series[n][0] - series[n - 1][0], series[n][1] - series[n - 1][1]) != (1, 1):
-                blocks.append((series[start][0], series[n - 1][0] + 1))
-                start = n
-    return blocks
-
-
-def line_table(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Hashes and word counts of each document's lines. ``mark`` tells texts under a repeated id apart."""
+    sizes, found, width = ends - starts, np.empty(len(starts), np.uint64), 1
+    while len(own := np.flatnonzero(sizes >= width)):
+        own = own[sizes[own] < 2 * width]
+        found[own] = scrambled(scrambled(lines[starts[own]] * _ODD + sizes[own].astype(np.uint64)) + lines[ends[own] - width])
+        lines = scrambled(lines[:-width] * _ODD + lines[width:])
+        width *= 2
+    return found
+
+
+def run_table(docs: DataFrame, least_words: int, key: str, text: str) -> DataFrame:
+    """Hashes and places of each document's shortest runs. ``mark`` tells texts under a repeated id apart."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            lines = [t.split("\n") for t in texts_of(part)]
-            hashes = [[xxh64_intdigest(x) - (1 << 63) for x in own] for own in lines]
-            words = [[len(x.split()) for x in own] for own in lines]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashes, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32()))], ["row", "lines", "words"])
+            texts = [t.split("\n") for t in texts_of(part)]
+            sizes = np.array([len(t) for t in texts])
+            words = np.array([len(x.split()) for t in texts for x in t])
+            starts, ends = shortest_runs(words, sizes, least_words)
+            hashes = run_hashes(np.array([xxh64_intdigest(x) for t in texts for x in t], np.uint64), starts, ends)
+            first = np.r_[0, np.cumsum(sizes)]
+            offsets = np.searchsorted(starts, first).astype(np.int32)
+            above = np.repeat(first[:-1], np.diff(offsets))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (hashes.view(np.int64), (starts - above).astype(np.int32), (ends - above).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["row", "run", "start", "end"])
 
     rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("mark")).alias("row"), F.col(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return stored(rows.mapInArrow(read, f"row {kind}, lines array<long>, words array<int>").select("row.id", "row.mark", "lines", "words"))
-
-
-def repeated_blocks(lines: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The blocks (first line, line after the last) that each document shares with an earlier one."""
-    spoken = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0)
-    single = lines.select("id", F.explode(F.array_distinct(F.transform(spoken, lambda x: x["lines"]))).alias("line"))
-    first = single.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    pairs = single.join(first, "line").where("id > first").select("id", "first").distinct()
-    earlier = lines.select(F.col("id").alias("first"), F.col("lines").alias("others"))
-    both = pairs.join(lines, "id").join(earlier, "first").select(F.struct("id", "mark").alias("row"), "lines", "words", "others")
+    return stored(rows.mapInArrow(read, f"row {kind}, run array<long>, start array<int>, end array<int>").select("row.id", "row.mark", "run", "start", "end"))
 
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row, own, words, others in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                shared = set(own).intersection(others)
-                if sum(n for line, n in zip(own, words, strict=True) if line in shared) < least_words:
-                    continue
-                found += [(row, s, e) for s, e in common_blocks(others, own) if sum(words[s:e]) >= least_words]
-            rows, starts, ends = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, batch.column(0).type), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["row", "start", "end"])
 
-    kind = both.schema["row"].dataType.simpleString()
-    return both.mapInArrow(align, f"row {kind}, start int, end int").select("row.id", "row.mark", "start", "end").distinct()
+def repeated_blocks(runs: DataFrame) -> DataFrame:
+    """The blocks (first line, line after the last) of each document that earlier ones have; blocks don't overlap."""
+    holders = runs.select("id", F.explode("run").alias("run")).groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = stored(holders.where("first < last").select("run", "first"))
+    placed = runs.select("id", "mark", F.explode(F.arrays_zip("run", "start", "end")).alias("at")).select("id", "mark", "at.*")
+    found = sifted(placed, "run", shared.select("run")).join(shared, "run").where("id > first")
+    found = found.groupBy("id", "mark", "start").agg(F.max("end").alias("end"))
+    text = Window.partitionBy("id", "mark").orderBy("start")
+    before = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = found.withColumn("apart", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    blocks = apart.withColumn("block", F.sum("apart").over(text)).groupBy("id", "mark", "block")
+    return blocks.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("block")
 
 
 def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,7 +96,7 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, k
     whole lines in a row with ``least_words`` words or more. The first document keeps it. Null and empty
     texts, and rows without an id, stay as they are; repeated rows are treated alike.
     """
-    blocks = repeated_blocks(line_table(docs, key, text), least_words)
+    blocks = repeated_blocks(run_table(docs, least_words, key, text))
     found = blocks.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("_blocks"))
     found = found.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "_blocks")
     joined = docs.join(found, (docs[key] == F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_mark")), "left")

@@ -76,7 +76,41 @@ def test_passages_go_from_the_later_document(spark):
     rows = [(1, f"{own}\n{passage}\nshort"), (2, f"short\n{passage}\n{own[::-1]}"), (3, passage), (4, None), (5, ""), (None, passage)]
     found = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: rows[0][1], 2: f"short\n{own[::-1]}", 3: "", 4: None, 5: "", None: passage}
-    assert line_dedup.common_blocks([1, 2, 3, 4, 5], [9, 2, 3, 7, 4, 1]) == [(1, 3), (4, 5), (5, 6)]
+    lines = [words(rng, 30) for _ in range(10)]
+    rows = [(i, "\n".join(lines[j] for j in own)) for i, own in enumerate([[1, 2, 3, 4, 5], [9, 2, 3, 7, 4, 1]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for least, left in ((30, [9, 7]), (50, [9, 7, 4, 1])):
+        found = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs, least).collect()}
+        assert found == {0: rows[0][1], 1: "\n".join(lines[j] for j in left)}
+
+
+def left_by_brute_force(texts, least):
+    """Each text without the lines of any run of ``least`` words that a text before it has too."""
+    split, left = [t.split("\n") for t in texts], []
+    for n, own in enumerate(split):
+        runs = {tuple(x[i:j]) for x in split[:n] for i in range(len(x)) for j in range(i + 1, len(x) + 1)}
+        gone = set()
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                if tuple(own[i:j]) in runs and sum(len(x.split()) for x in own[i:j]) >= least:
+                    gone.update(range(i, j))
+        left.append("\n".join(x for i, x in enumerate(own) if i not in gone))
+    return left
+
+
+def without_passages(spark, texts, least=50):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_dedup.without_repeated_passages(docs, least).orderBy("doc_id").collect()]
+
+
+def test_passages_with_recurring_lines_and_second_copies_go(spark):
+    rng = random.Random(9)
+    one, two, long = words(rng, 30), words(rng, 30), words(rng, 60)
+    texts = [f"intro\n\n{one}\n\n{two}", f"{one}\n\n{two}", long, f"{long}\nown\n{long}"]
+    assert without_passages(spark, texts) == [texts[0], "", long, "own"]
+    lines = ["", "", "a", "b c", "d e f", "g h i j k"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(60)]
+    assert without_passages(spark, texts, 9) == left_by_brute_force(texts, 9)
 
 
 def test_pattern_spans_equal_plain_patterns():
