@@ -113,6 +113,13 @@ def test_passages_with_recurring_lines_and_second_copies_go(spark):
     assert without_passages(spark, texts, 9) == left_by_brute_force(texts, 9)
 
 
+def test_passages_go_whose_lines_have_other_first_holders(spark):
+    rng = random.Random(10)
+    one, two = words(rng, 30), words(rng, 30)
+    texts = [f"{one}\nfirst", f"second\n{two}", f"third\n{one}\n{two}", f"{one}\n{two}\nfourth"]
+    assert without_passages(spark, texts) == [*texts[:3], "fourth"]
+
+
 def test_pattern_spans_equal_plain_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
     rng = random.Random(3)
