@@ -62,8 +62,12 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_site_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's quality given its text and its source; a source's part in one language counts as a path."""
+    """Each document's quality given its text and its source; a source's part in one language counts as a path.
+
+    Documents labelled toxic are learned as bad, whatever their label for quality.
+    """
     labels = spark.read.parquet(f"{root}/labels.parquet")
+    labels = labels.withColumn("quality", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")))
     return site_quality.site_quality(documents(spark, root), labels, F.col("source"), F.col("lang"))
 
 

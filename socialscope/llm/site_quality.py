@@ -1,6 +1,6 @@
 """Document quality from the text and from where it was found, by hierarchical empirical Bayes.
 
-A logistic classifier on hashed words gives each document's own evidence. The mean evidence of a host
+A logistic classifier on hashed words and on what the text looks like gives each document's own evidence. The mean evidence of a host
 is drawn towards the corpus mean, and that of a path towards its host's, the more the fewer documents
 there are; how much is estimated from the spread between sites. A document's posterior combines its
 own evidence with its path's.
@@ -8,12 +8,14 @@ own evidence with its path's.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from socialscope.llm.batches import slices, texts_of
 from socialscope.llm.storage import stored
@@ -23,6 +25,10 @@ MOST_LABELLED = 4_000
 #: Documents with a lower posterior are dropped.
 THRESHOLD = 0.2
 MARKS = "!#$%&*|<>{}=@"
+#: How many values the hashes of words have.
+WORD_HASHES = 1 << 20
+#: By how many standard deviations a word's good and bad documents must differ from chance for it to get a weight.
+TELLING = 4.0
 
 
 def traits(text: str) -> list[float]:
@@ -35,8 +41,29 @@ def traits(text: str) -> list[float]:
     return [min(5.0, np.log10(n)), len(distinct) / n, len(set(lines)) / len(lines), min(20.0, len(text) / n) / 10, *shares, *marks]
 
 
+def hashed_words(text: str) -> np.ndarray:
+    """Hashes of a text's distinct words, whatever their case."""
+    return np.unique(np.array([xxh32_intdigest(w) % WORD_HASHES for w in set(re.findall(r"\w+", text.lower()))], np.int32))
+
+
+def telling_words(words: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """The hashed words that are more frequent in good or in bad documents than chance allows."""
+    every, share = np.concatenate(words), good.mean()
+    among = np.bincount(every, minlength=WORD_HASHES)
+    among_good = np.bincount(every, np.repeat(good, [len(w) for w in words]), WORD_HASHES)
+    # The last term stands for one document, so that a word that few documents have must differ by more.
+    return np.flatnonzero(np.abs(among_good - among * share) > TELLING * np.sqrt(among * share * (1 - share)) + 1)
+
+
 class TextClassifier:
-    """Logistic regression on standardised traits."""
+    """Logistic regression on standardised traits and on which of the telling words a text has."""
+
+    def learn(self, traits: np.ndarray, words: list[np.ndarray], good: np.ndarray) -> TextClassifier:
+        self.words = telling_words(words, good)
+        return self.fit(self.rows(traits, words), good)
+
+    def rows(self, traits: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+        return np.c_[traits, np.array([np.isin(self.words, w) for w in words], np.float64)]
 
     def fit(self, rows: np.ndarray, good: np.ndarray, steps: int = 400, ridge: float = 1e-3) -> TextClassifier:
         self.middle, self.spread = rows.mean(0), rows.std(0) + 0.05
@@ -50,14 +77,11 @@ class TextClassifier:
     def standard(self, rows: np.ndarray) -> np.ndarray:
         return np.c_[np.clip((rows - self.middle) / self.spread, -5, 5), np.ones(len(rows))]
 
-    def evidence(self, rows: np.ndarray) -> np.ndarray:
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        rows = self.rows(np.array([traits(t) for t in texts], np.float64), [hashed_words(t) for t in texts])
         return 1 / (1 + np.exp(-np.clip(self.standard(rows) @ self.weights, -8, 8)))
 
 
-def trait_rows(texts: list[str]) -> np.ndarray:
-    return np.array([traits(t) for t in texts], np.float64)
-
-
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, key: str = "doc_id", text: str = "text") -> TextClassifier | None:
     """A classifier fitted to ``most`` labelled documents (``quality`` 0 or 1), chosen by a hash of their ids."""
     known = labels.where("quality is not null").groupBy(F.col(key).alias("id")).agg(F.max("quality").alias("good"))
@@ -65,11 +89,13 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, key: st
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([traits(t) for t in texts_of(part)], pa.list_(pa.float64()))], ["good", "traits"])
+            texts = texts_of(part)
+            columns = [pa.array([traits(t) for t in texts], pa.list_(pa.float64())), pa.array([hashed_words(t) for t in texts], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["good", "traits", "words"])
 
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    found = texts.select(F.col("good").cast("double"), "text").mapInArrow(measure, "good double, traits array<double>").toPandas()
-    return TextClassifier().fit(np.stack(found["traits"]), found["good"].to_numpy()) if len(found) else None
+    found = texts.select(F.col("good").cast("double"), "text").mapInArrow(measure, "good double, traits array<double>, words array<int>").toPandas()
+    return TextClassifier().learn(np.stack(found["traits"]), list(found["words"]), found["good"].to_numpy()) if len(found) else None
 
 
 def shrunk(sites: DataFrame, mean: Column) -> tuple[DataFrame, float]:
@@ -103,7 +129,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = texts_of(part)
-            chance = np.full(len(texts), 0.5) if classifier is None else np.where([bool(t) for t in texts], classifier.evidence(trait_rows(texts)), 0.5)
+            chance = np.full(len(texts), 0.5) if classifier is None else np.where([bool(t) for t in texts], classifier.evidence(texts), 0.5)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(chance)], ["site", "evidence"])
 
     site = F.struct(F.col(key).alias("id"), F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))

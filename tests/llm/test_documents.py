@@ -160,3 +160,12 @@ def test_classifiers_learn(spark):
     labels = junk.selectExpr("doc_id", "int(doc_id % 4 != 0) as quality").where("doc_id < 40")
     kept = {r.doc_id for r in site_quality.site_quality(junk, labels, junk.doc_id % 3, junk.doc_id % 2).where("kept").collect()}
     assert kept == {i for i in range(80) if i % 4}
+
+
+def test_quality_is_learned_from_words(spark):
+    rng = random.Random(7)
+    texts = [f"{words(rng, 40)} {'vile' if i % 4 == 0 else 'kind'} {words(rng, 40)}" for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 != 0) as quality").where("doc_id < 160")
+    kept = {r.doc_id for r in site_quality.site_quality(docs, labels, docs.doc_id % 3, docs.doc_id % 2).where("kept").collect()}
+    assert kept == {i for i in range(240) if i % 4}
