@@ -20,10 +20,13 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language; documents without a language label get the predicted one."""
-    found = language.identify(whole_rows(docs), language.train(docs), key="row")
-    known = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.select(*(F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.{c}") for c in docs.columns))
+    """Drop documents without a letter; documents without a language label get the predicted one.
+
+    If no document has a label there is nothing to learn from, and ``lang`` stays null.
+    """
+    found = language.identify(whole_rows(docs.where(language.has_letter("text"))), language.train(docs), key="row")
+    predicted = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    return found.select(*(F.coalesce("row.lang", predicted).alias(c) if c == "lang" else F.col(f"row.{c}") for c in docs.columns))
 
 
 def with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
