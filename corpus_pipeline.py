@@ -42,9 +42,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = shingle_join.near_duplicates(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies. Rows count one by one, also if they repeat an id."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = shingle_join.near_duplicates(rows, key="_row").select("_row", "component_id")
+    known = groups.join(rows.select("_row", "doc_id"), "_row")
+    first = known.groupBy("component_id").agg(F.min_by("_row", F.struct("doc_id", "_row")).alias("first"))
+    later = known.join(first, "component_id").where("_row != first").select("_row")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

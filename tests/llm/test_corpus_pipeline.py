@@ -8,3 +8,11 @@ def test_documents_stay_when_none_has_a_language_label(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = corpus_pipeline.identify_language(spark, docs, "").orderBy("doc_id").collect()
     assert [tuple(r) for r in found] == [rows[0], rows[3]]
+
+
+def test_near_copies_are_dropped_row_by_row(spark):
+    text, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(5, text), (5, other), (3, f"{text} more"), (7, third), (7, third), (8, None), (9, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").orderBy("doc_id").collect()]
+    assert found == [(3, f"{text} more"), (5, other), (7, third), (8, None)]
