@@ -7,7 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.llm import language, likelihood, line_dedup, neighbours, packing, pair_merging, personal_data, shingle_join, site_quality, token_counts
+from socialscope.llm import (
+    conversation_repair,
+    language,
+    likelihood,
+    line_dedup,
+    neighbours,
+    packing,
+    pair_merging,
+    personal_data,
+    shingle_join,
+    simhash,
+    site_quality,
+    token_counts,
+    whitening,
+)
+from socialscope.llm.storage import stored
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -88,3 +103,24 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to: three quarters of the shingles in common."""
     return shingle_join.near_duplicates(documents(spark, root))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's 64-bit fingerprint and the group of documents whose fingerprints are close to it."""
+    return simhash.near_copies(documents(spark, root))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its cheapest repair and a digest of the repaired text.
+
+    ``conversations`` has the ids to report in ``conv_id``; those without turns have no faults and an empty text.
+    """
+    found = stored(conversation_repair.repairs(turns))
+    digests = conversation_repair.text_digests(conversation_repair.repaired_turns(turns, found))
+    known = conversations.select("conv_id").distinct().join(found, "conv_id", "left").join(digests, "conv_id", "left")
+    return known.fillna(0).fillna({"audit": ""}).withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
