@@ -53,7 +53,11 @@ def merge_reactions(raw: DataFrame) -> DataFrame:
     seen = flatten_reactions(raw, dedupe=False).groupBy(*REACTION).agg(
         F.min("scan_ts").alias("first_seen"), F.max("scan_ts").alias("last_seen")
     )
-    latest = latest_reaction_scans(raw)
+    return with_removed(seen, latest_reaction_scans(raw))
+
+
+def with_removed(seen: DataFrame, latest: DataFrame) -> DataFrame:
+    """Reactions with their sightings, marked as removed if last seen before their post's latest scan."""
     return seen.join(latest, TARGET + ["is_like"], "left").select(
         *REACTION,
         "first_seen",

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from socialscope.operators import audience, groups, ordering, subscriptions
 from socialscope.operators.photos import ntz
+from socialscope.plans import stores
 from socialscope.plans.defaults import SIMILAR_TOP_N, TARGET_GROUP
-from socialscope.sources.landed import landing_quarantine
-from socialscope.sources.sinks import kept_outside, literal_rows, new_version_id, publish_versions, read_current
+from socialscope.session import scratch_path
+from socialscope.sources.sinks import literal_rows, publish_versions, read_current
 from socialscope.tables import Tables
 
 Stamp = str | dt.datetime | None
@@ -32,30 +33,41 @@ def subscriptions_as_of(spark: SparkSession, root: str, ts: Stamp = None) -> Dat
 
 
 def refresh_subscriptions(
-    spark: SparkSession, root: str, cohort: list[int] | None = None, store: str | None = None
+    spark: SparkSession, root: str, cohort: DataFrame | list[int] | None = None, store: str | None = None
 ) -> DataFrame:
     """Subscription enters and exits of a cohort (default: every scanned user).
 
-    With ``store``: quarantines invalid batches, publishes the current
-    subscriptions of every scanned user (users not scanned are absent from the
-    pages, so theirs are untouched) and appends only new changes to ``log``,
-    so a rerun adds nothing.  Returns the whole stored log.
+    ``cohort`` is a list of ids or a frame with a ``user_id`` column. With ``store``, the cohort's landed scans are
+    merged into the subscriptions and the log stored there, and the whole log is returned; what is stored of other
+    users and of older scans stays. Invalid batches go to ``quarantine``.
     """
     raw = Tables(spark, root).subscription_pages
-    users = None if not cohort else literal_rows(spark, cohort, "user_id")
-    log = subscriptions.subscription_changes(raw, users)
+    if isinstance(cohort, list):
+        cohort = literal_rows(spark, cohort, "user_id") if cohort else None
     if store is None:
-        return log
-    current = subscriptions.subscriptions_as_of(raw)
-    if users is not None:
-        current = current.join(users, "user_id", "left_semi")
-    current = kept_outside(spark, current, f"{store}/current", "subscriptions", users)
-    log = kept_outside(spark, log, f"{store}/log", "changes", users)
-    run = new_version_id()
-    landing_quarantine({"subscription_pages": raw}).write.mode("overwrite").parquet(f"{store}/quarantine/run={run}")
-    publish_versions(spark, {"subscriptions": current}, f"{store}/current", run)
-    publish_versions(spark, {"changes": log}, f"{store}/log", run)
-    return read_current(spark, f"{store}/log", "changes")
+        return subscriptions.subscription_changes(raw, cohort)
+    stores.add_to_quarantine({"subscription_pages": raw}, f"{store}/quarantine")
+    stores.merge_subscription_pages(raw, found := stores.subscription_store(spark, store), cohort)
+    return found.read("changes")
+
+
+def refresh_cohort_subscriptions(
+    spark: SparkSession, root: str, stored_at: Stamp = "2017-12-01 00:00:00", seed_group: int = TARGET_GROUP, store: str | None = None
+) -> DataFrame:
+    """All stored subscriptions after bringing in the seed group members' scans since ``stored_at``.
+
+    A new store first gets every user's scans up to ``stored_at``. Only the parts of the store that hold cohort
+    users are written again; later scans of other users are left aside. Without ``store``, a fresh one below the
+    checkpoint folder is used.
+    """
+    t, path = Tables(spark, root), store or scratch_path(spark, "subscriptions")
+    raw, found = t.subscription_pages, stores.subscription_store(spark, path)
+    stores.add_to_quarantine({"subscription_pages": raw}, f"{path}/quarantine")
+    if not found.version():
+        stores.merge_subscription_pages(raw.filter(F.col("scan_ts") <= _ts(stored_at)), found)
+    later = raw.filter(F.col("scan_ts") > _ts(stored_at))
+    stores.merge_subscription_pages(later, found, audience.seed_users(t.member_pages, seed_group))
+    return found.read("subscriptions")
 
 
 def group_popularity(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from socialscope.operators import changes, members, ordering, overlap
 from socialscope.operators.groups import member_count_reconciliation as reconcile
 from socialscope.operators.groups import normalize_groups
 from socialscope.operators.photos import ntz
+from socialscope.plans import stores
 from socialscope.sources.sinks import literal_rows, replace_partition
 from socialscope.tables import Tables
 
@@ -82,20 +83,20 @@ def monitored_groups(spark: SparkSession, root: str, groups: list[int] | None =
 
 
 def refresh_members(spark: SparkSession, root: str, groups: list[int] | None = None, store: str | None = None) -> DataFrame:
-    """Change log of the monitored groups; with ``store``, appends it to the growth log there.
+    """Change log of the monitored groups; with ``store``, the log stored there after merging the landed pages.
 
-    When ``store`` is given the job also writes the quarantined pages and one
-    audit row per scan, and appends only changes not stored before, so a
-    rerun over the same landed rows adds nothing.
+    The folder may hold all pages or only new ones. Pages read before are not parsed again, other groups and
+    scans keep their changes, and a late scan corrects those after it. Also written are invalid pages, under
+    ``quarantine``, and one audit row per scan.
     """
     t = Tables(spark, root)
     scope = monitored_groups(spark, root, groups)
-    log = changes.membership_changes(t.member_pages, scope)
     if store is None:
-        return log
-    from socialscope.plans import jobs
-
-    return jobs.store_member_refresh(spark, t.member_pages, scope, log, store)
+        return changes.membership_changes(t.member_pages, scope)
+    pages = t.member_pages.join(scope.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
+    stores.add_to_quarantine({"member_pages": pages}, f"{store}/quarantine")
+    stores.merge_member_pages(pages, found := stores.member_store(spark, store))
+    return found.read("changes")
 
 
 def members_as_of(spark: SparkSession, root: str, ts: str | dt.datetime | None = None) -> DataFrame:

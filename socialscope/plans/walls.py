@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialscope.operators import posts, reactions
+from socialscope.plans import stores
 from socialscope.sources.sinks import literal_rows
 from socialscope.tables import Tables
 
@@ -44,14 +45,16 @@ def _wall_pages(spark: SparkSession, root: str, sources: list[int] | None):
 def refresh_walls(
     spark: SparkSession, root: str, sources: list[int] | None = None, days: int = 10, store: str | None = None
 ) -> DataFrame:
-    """Merged recent posts of the chosen walls; with ``store``, publishes posts and reactions together."""
+    """Merged recent posts of the chosen walls; with ``store``, all posts stored there after merging these.
+
+    The folder may hold all pages or only new ones; posts and reactions are published together.
+    """
     post_raw, reaction_raw = _wall_pages(spark, root, sources)
-    state = posts.upsert_posts(post_raw, days)
     if store is None:
-        return state
-    from socialscope.plans import jobs
-
-    return jobs.store_wall_refresh(spark, post_raw, reaction_raw, state, store)
+        return posts.upsert_posts(post_raw, days)
+    stores.add_to_quarantine({"post_pages": post_raw, "reaction_pages": reaction_raw}, f"{store}/quarantine")
+    stores.merge_wall_pages(post_raw, reaction_raw, found := stores.wall_store(spark, store), days)
+    return found.read("posts").drop("last_offset")
 
 
 def refresh_wall_reactions(spark: SparkSession, root: str, sources: list[int] | None = None) -> DataFrame:

@@ -57,17 +57,6 @@ def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{root}/{column}={value}")
 
 
-def kept_outside(spark: SparkSession, rows: DataFrame, root: str, name: str, scope: DataFrame | None) -> DataFrame:
-    """``rows`` with the published rows of ``name`` that lie outside ``scope`` (one column of ids).
-
-    A run over part of the ids replaces what is published for these alone; without a scope it replaces all.
-    """
-    stored = None if scope is None else read_current(spark, root, name)
-    if stored is None:
-        return rows
-    return rows.unionByName(stored.join(scope.distinct(), scope.columns, "left_anti"))
-
-
 def literal_rows(spark: SparkSession, values, column: str, type_name: str = "bigint") -> DataFrame:
     """A one-column frame of parameter values (an id list given by the caller)."""
     return spark.createDataFrame([(v,) for v in values], f"{column} {type_name}").select(F.col(column))

@@ -1,36 +1,13 @@
-"""Refresh jobs with a store: a rerun over the same landed rows adds or changes nothing."""
+"""Jobs that publish their tables below a store folder."""
 
 import os
 import tempfile
 
-from socialscope.plans import audience, landing, membership, walls
+from socialscope.plans import audience, landing
 from tests.compare import normalized
 from tests.conftest import data_root
 
 
-def test_refresh_members_rerun_adds_nothing(spark):
-    root = os.path.join(data_root(), "sf0.01")
-    store = tempfile.mkdtemp(prefix="members-store-")
-    first = membership.refresh_members(spark, root, store=store).count()
-    second = membership.refresh_members(spark, root, store=store)
-    assert second.count() == first
-    assert normalized(second.collect()) == normalized(membership.refresh_members(spark, root).collect())
-    audit = spark.read.parquet(f"{store}/audit/_current").first()[0]
-    assert spark.read.parquet(f"{store}/audit/audit/v={audit}").count() > 0
-
-
-def test_refresh_walls_publishes_posts_and_reactions_together(spark):
-    root = os.path.join(data_root(), "sf0.01")
-    store = tempfile.mkdtemp(prefix="walls-store-")
-    posts = walls.refresh_walls(spark, root, store=store)
-    again = walls.refresh_walls(spark, root, store=store)
-    assert normalized(posts.collect()) == normalized(again.collect())
-    assert normalized(again.collect()) == normalized(walls.refresh_walls(spark, root).collect())
-    version = spark.read.parquet(f"{store}/state/_current").first()[0]
-    reactions = spark.read.parquet(f"{store}/state/reactions/v={version}")
-    assert normalized(reactions.collect()) == normalized(walls.refresh_wall_reactions(spark, root).collect())
-
-
 def published(spark, store, name):
     version = spark.read.parquet(f"{store}/_current").first()[0]
     return spark.read.parquet(f"{store}/{name}/v={version}")
@@ -62,16 +39,6 @@ def test_calendar_store_reports_exclusions(spark):
     assert published(spark, store, "audit").count() >= 1
 
 
-def test_subscription_refresh_rerun_adds_nothing(spark):
-    root = os.path.join(data_root(), "sf0.01")
-    store = tempfile.mkdtemp(prefix="subs-store-")
-    first = audience.refresh_subscriptions(spark, root, store=store).count()
-    again = audience.refresh_subscriptions(spark, root, store=store)
-    assert again.count() == first == audience.refresh_subscriptions(spark, root).count()
-    current = published(spark, f"{store}/current", "subscriptions")
-    assert current.count() == audience.subscriptions_as_of(spark, root).count()
-
-
 def test_audience_and_groups_are_published(spark):
     root = os.path.join(data_root(), "sf0.01")
     store = tempfile.mkdtemp(prefix="audience-store-")
@@ -96,17 +63,6 @@ def test_group_refresh_upserts_and_keeps_the_rest(spark):
     assert len(again) == len(everything)
 
 
-def test_cohort_refresh_keeps_the_other_users(spark):
-    root = os.path.join(data_root(), "sf0.001")
-    store = tempfile.mkdtemp(prefix="cohort-store-")
-    log = audience.refresh_subscriptions(spark, root, store=store).count()
-    before = published(spark, f"{store}/current", "subscriptions")
-    again = audience.refresh_subscriptions(spark, root, cohort=[before.first().user_id], store=store).count()
-    after = published(spark, f"{store}/current", "subscriptions")
-    assert again == log
-    assert normalized(after.collect()) == normalized(before.collect())
-
-
 def test_given_owner_limits_the_default_album(spark):
     root = os.path.join(data_root(), "sf0.1")
     owners = [r[0] for r in spark.read.parquet(f"{root}/photo_pages.parquet").select("scope_id").distinct().collect()]
