@@ -7,7 +7,7 @@ them on are worked out again: from the stored scan before it, the arrived scans
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialscope.operators.changes import diff_presences, number_scans
@@ -22,6 +22,13 @@ def contents_at(log: DataFrame, scans: DataFrame, scope: list[str], item: str) -
     return stays.join(times, scope).select(*scope, item, F.explode(during).alias("scan_ts"))
 
 
+def state_at(log: DataFrame, key: list[str], ts: Column | None = None) -> DataFrame:
+    """The keys whose latest change, at or before ``ts`` if given, is an enter."""
+    known = log if ts is None else log.filter(F.col("action_dt") <= ts)
+    latest = known.groupBy(*key).agg(F.max_by("action_type", "action_dt").alias("latest"))
+    return latest.filter("latest = 'enter'").select(*key)
+
+
 def merged_changes(
     log: DataFrame, scans: DataFrame, judged: DataFrame, contents: DataFrame, scope: list[str], item: str
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialscope.operators import audience, groups, ordering, subscriptions
+from socialscope.operators.history import state_at
 from socialscope.operators.photos import ntz
 from socialscope.plans import stores
 from socialscope.plans.defaults import SIMILAR_TOP_N, TARGET_GROUP
 from socialscope.session import scratch_path
+from socialscope.sources.ledger import RunLedger
 from socialscope.sources.sinks import literal_rows, publish_versions, read_current
 from socialscope.tables import Tables
 
@@ -113,6 +115,8 @@ def group_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     return groups.group_attribute_history(groups.normalize_groups(Tables(spark, root).group_pages, dedupe=False))
 
 
+#: Groups whose info an audience extension refreshes.
+REFRESHED_GROUPS = 20_000
 REFRESHED = ["group_id", "name", "screen_name", "members_count", "is_banned", "users_with_grp", "info_scan_ts"]
 
 
@@ -122,7 +126,7 @@ def refresh_groups(spark: SparkSession, root: str, n: int = 200000, store: str |
     With ``store``, upserts them into the published groups table there: each
     refreshed row is labelled ``insert``, ``update`` or ``same`` against the
     stored one, groups outside the top ``n`` keep their stored rows, and the
-    result is published as a new version.
+    result is published as a new version. Invalid pages go to ``quarantine``.
     """
     t = Tables(spark, root)
     top = top_groups(spark, root, n).select("group_id", "users_with_grp")
@@ -130,6 +134,7 @@ def refresh_groups(spark: SparkSession, root: str, n: int = 200000, store: str |
     fresh = info.join(top, "group_id").select(*REFRESHED)
     if store is None:
         return fresh
+    stores.add_to_quarantine({"group_pages": t.group_pages}, f"{store}/quarantine")
     stored = read_current(spark, store, "groups")
     if stored is None:
         merged = fresh.withColumn("change", F.lit("insert"))
@@ -181,19 +186,48 @@ def extend_audience(
 ) -> DataFrame:
     """The audience table: seed group to similar groups to their outside members.
 
-    With ``store``, publishes the chosen groups with their run time and the
-    audience table together as one version.
+    With ``store``, the run has six steps, each recorded with its table when it ends: members of the seed group,
+    their subscriptions, info of the most subscribed groups, similar groups with the run's time, members of these,
+    and the audience. Members and subscriptions are merged into stores of their own, which later runs extend. A run
+    that stopped is taken up after its last finished step; :func:`audience_runs` reads earlier ones.
     """
-    audience_rows = best_group_per_user(spark, root, seed_group, top_n, as_of)
     if store is None:
-        return audience_rows
-    t = Tables(spark, root)
-    run_time = as_of if as_of is not None else t.group_pages.agg(F.max("scan_ts")).first()[0]
-    chosen = similar_groups(spark, root, seed_group, top_n, as_of).select(
-        "group_id", "k", ntz(run_time).alias("run_time")
-    )
-    publish_versions(spark, {"similar_groups": chosen, "audience": audience_rows}, store)
-    return read_current(spark, store, "audience")
+        return best_group_per_user(spark, root, seed_group, top_n, as_of)
+    t, ts, run = Tables(spark, root), _ts(as_of), audience_runs(spark, store, seed_group, top_n, as_of)
+    key = ["user_id", "is_group", "subscribed_on"]
+
+    def members_of(groups_given: DataFrame) -> DataFrame:
+        """Current members of the groups, after merging their landed pages."""
+        pages = t.member_pages.join(groups_given.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
+        stores.add_to_quarantine({"member_pages": pages}, f"{store}/members/quarantine")
+        stores.merge_member_pages(pages, found := stores.member_store(spark, f"{store}/members"))
+        return state_at(found.read("changes").join(groups_given, "group_id", "left_semi"), ["group_id", "user_id"], ts)
+
+    def subscriptions_of(users: DataFrame) -> DataFrame:
+        log = refresh_subscriptions(spark, root, users, f"{store}/subscriptions")
+        return state_at(log.join(users, "user_id", "left_semi"), key, ts)
+
+    def group_sizes() -> DataFrame:
+        refresh_groups(spark, root, REFRESHED_GROUPS, f"{store}/groups")
+        return groups.sizes_as_of(groups.normalize_groups(t.group_pages, dedupe=False), ts)
+
+    def chosen_groups() -> DataFrame:
+        run_time = F.current_timestamp().cast("timestamp_ntz") if ts is None else ts
+        return audience.score_groups(seed, current, sizes, seed_group, top_n).withColumn("run_time", run_time)
+
+    seed = run.do("seed_members", lambda: members_of(literal_rows(spark, [seed_group], "group_id")).select("user_id"))
+    current = run.do("seed_subscriptions", lambda: subscriptions_of(seed))
+    sizes = run.do("group_sizes", group_sizes)
+    similar = run.do("similar_groups", chosen_groups)
+    members = run.do("similar_members", lambda: members_of(similar.select("group_id")))
+    return run.do("audience", lambda: audience.attribute_audience(members, similar, seed))
+
+
+def audience_runs(
+    spark: SparkSession, store: str, seed_group: int = TARGET_GROUP, top_n: int = SIMILAR_TOP_N, as_of: Stamp = None
+) -> RunLedger:
+    """The steps and tables of all audience extensions in a store."""
+    return RunLedger(spark, f"{store}/runs", f"{seed_group}, {top_n}, {as_of}", "audience")
 
 
 def extended_groups(

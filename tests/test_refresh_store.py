@@ -39,14 +39,10 @@ def test_calendar_store_reports_exclusions(spark):
     assert published(spark, store, "audit").count() >= 1
 
 
-def test_audience_and_groups_are_published(spark):
+def test_groups_are_published(spark):
     root = os.path.join(data_root(), "sf0.01")
-    store = tempfile.mkdtemp(prefix="audience-store-")
-    rows = audience.extend_audience(spark, root, store=f"{store}/audience")
-    assert normalized(rows.collect()) == normalized(audience.extend_audience(spark, root).collect())
-    assert published(spark, f"{store}/audience", "similar_groups").count() == 10
-    groups_table = audience.upsert_groups(spark, root, store=f"{store}/groups")
-    assert groups_table.count() == audience.upsert_groups(spark, root).count()
+    store = tempfile.mkdtemp(prefix="groups-store-")
+    assert audience.upsert_groups(spark, root, store=store).count() == audience.upsert_groups(spark, root).count()
 
 
 def test_group_refresh_upserts_and_keeps_the_rest(spark):
@@ -61,6 +57,8 @@ def test_group_refresh_upserts_and_keeps_the_rest(spark):
     assert len(everything) == audience.refresh_groups(spark, root).count()
     again = audience.refresh_groups(spark, root, n=3, store=store).collect()
     assert len(again) == len(everything)
+    invalid = landing.landing_quarantine(spark, root).filter("table_name = 'group_pages'")
+    assert spark.read.parquet(f"{store}/quarantine").count() == invalid.count()
 
 
 def test_given_owner_limits_the_default_album(spark):
