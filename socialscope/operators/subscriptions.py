@@ -94,6 +94,21 @@ def approx_group_popularity(current: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def people_followed_by_seed(current: DataFrame, seed: DataFrame) -> DataFrame:
+    """People whom seed users follow, with ``lift``: how much more often they do so than all users.
+
+    ``current`` are rows of :func:`subscriptions_as_of`; only those that follow people count.
+    """
+    marked = current.filter("is_group = 0").join(seed.select("user_id", F.lit(True).alias("in_seed")), "user_id", "left")
+    users = marked.agg(F.count_distinct("user_id").alias("all"), F.count_distinct(F.when(F.col("in_seed"), F.col("user_id"))).alias("seed")).first()
+    people = marked.groupBy(F.col("subscribed_on").alias("person_id")).agg(
+        F.count("in_seed").alias("seed_followers"), F.count(F.lit(1)).alias("all_followers")
+    )
+    share = (F.col("seed_followers") / F.lit(users["seed"])) / (F.col("all_followers") / F.lit(users["all"]))
+    members = seed.select(F.col("user_id").alias("person_id"), F.lit(True).alias("is_member"))
+    return people.filter("seed_followers > 0").withColumn("lift", share).join(members, "person_id", "left").fillna(False, "is_member")
+
+
 def subscription_growth_daily(subscription_log: DataFrame) -> DataFrame:
     """Per group and day: users who subscribed, who left, and the net change.
 

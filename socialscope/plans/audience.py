@@ -158,6 +158,13 @@ def seed_users(spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, a
     return audience.seed_users(Tables(spark, root).member_pages, seed_group, _ts(as_of))
 
 
+def people_followed_by_seed(
+    spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, as_of: Stamp = None
+) -> DataFrame:
+    """People whom the seed group's members follow, and how much more often than all users do."""
+    return subscriptions.people_followed_by_seed(subscriptions_as_of(spark, root, as_of), seed_users(spark, root, seed_group, as_of))
+
+
 def similar_groups(
     spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, top_n: int = SIMILAR_TOP_N, as_of: Stamp = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.operators import campaign, changes
+from socialscope.operators import campaign, changes, leads
 from socialscope.operators.photos import ntz
 from socialscope.plans.audience import best_group_per_user
 from socialscope.plans.defaults import CAMPAIGN_LIST, SIMILAR_TOP_N, TARGET_GROUP
@@ -53,6 +53,39 @@ def attribute_entries(
     return campaign.attribute_entries(entries, campaign_audience(spark, root, group_id, list_name))
 
 
+def campaign_outcomes(spark: SparkSession, root: str, group_id: int, list_name: str) -> DataFrame | None:
+    """The campaign's audience, who of it was sent what, and who entered after the first send; None if nothing was sent."""
+    sends = Tables(spark, root).campaign_sends
+    start = sends.filter(F.col("list_name") == list_name).agg(F.min("sent_at")).first()[0]
+    if start is None:
+        return None
+    entries = target_changes(spark, root, group_id).filter(F.col("action_dt") > ntz(start))
+    audience = best_group_per_user(spark, root, group_id, SIMILAR_TOP_N, start)
+    return leads.campaign_outcomes(audience, sends, list_name, entries)
+
+
+def campaign_uplift(
+    spark: SparkSession, root: str, group_id: int = TARGET_GROUP, list_name: str = CAMPAIGN_LIST
+) -> DataFrame:
+    """Per source group, how many recipients entered the target group against similar users who were sent nothing."""
+    outcomes = campaign_outcomes(spark, root, group_id, list_name)
+    if outcomes is None:
+        rates = "sent_rate double, control_rate double, uplift double"
+        counts = "sent_users bigint, sent_entered bigint, control_users bigint, control_entered bigint"
+        return spark.createDataFrame([], f"best_group_id bigint, {counts}, {rates}")
+    return leads.campaign_uplift(outcomes)
+
+
+def score_campaign_leads(
+    spark: SparkSession, root: str, group_id: int = TARGET_GROUP, list_name: str = CAMPAIGN_LIST
+) -> DataFrame:
+    """Each audience user's chance to enter the target group after a message, learned from those who were sent one."""
+    outcomes = campaign_outcomes(spark, root, group_id, list_name)
+    if outcomes is None:
+        return spark.createDataFrame([], "user_id bigint, sent boolean, entered boolean, score double")
+    return leads.score_leads(outcomes)
+
+
 def conversion_by_source(
     spark: SparkSession, root: str, group_id: int = TARGET_GROUP, list_name: str = CAMPAIGN_LIST
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.operators import changes, members, ordering, overlap
+from socialscope.operators import changes, members, ordering, overlap, reactions, retention, revisions
 from socialscope.operators.groups import member_count_reconciliation as reconcile
 from socialscope.operators.groups import normalize_groups
 from socialscope.operators.photos import ntz
@@ -99,6 +99,30 @@ def refresh_members(spark: SparkSession, root: str, groups: list[int] | None = N
     return found.read("changes")
 
 
+def membership_log_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every change the log ever held, with the days on which it was known: late scans correct earlier days' logs."""
+    return revisions.membership_log_revisions(Tables(spark, root).member_pages)
+
+
+def entry_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who entered a group together, the share still there at each later complete scan."""
+    raw = Tables(spark, root).member_pages
+    scans = changes.complete_member_scans(raw)[2].filter("is_complete").select(F.col("scope_id").alias("group_id"), "scan_ts")
+    return retention.entry_retention(changes.membership_changes(raw), scans)
+
+
+def engaged_outsiders(spark: SparkSession, root: str) -> DataFrame:
+    """Users who like or repost a group's posts without being members, as people to invite."""
+    t = Tables(spark, root)
+    # Only groups with reactions on their walls matter, so other groups' pages are not parsed.
+    walls = t.reaction_pages.filter("scope_id < 0").select((-F.col("scope_id")).alias("scope_id")).distinct()
+    _, presences, audit = changes.complete_member_scans(t.member_pages.join(walls, "scope_id", "left_semi"))
+    scans = audit.filter("is_complete").select(F.col("scope_id").alias("group_id"), "scan_ts")
+    return retention.engaged_outsiders(
+        reactions.merge_reactions(t.reaction_pages), presences.withColumnRenamed("scope_id", "group_id"), scans
+    )
+
+
 def members_as_of(spark: SparkSession, root: str, ts: str | dt.datetime | None = None) -> DataFrame:
     """Membership rebuilt from the change log at ``ts`` (default: after all data)."""
     log = changes.membership_changes(Tables(spark, root).member_pages)

@@ -103,6 +103,11 @@ def merge_reactions(spark: SparkSession, root: str) -> DataFrame:
     return reactions.merge_reactions(Tables(spark, root).reaction_pages)
 
 
+def reactions_for_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reactions to the recent posts of the default walls."""
+    return reactions.reactions_for_posts(distinct_reactions(spark, root), refresh_walls(spark, root))
+
+
 def audit_reaction_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct landed actors against the reported count per post, kind and scan."""
     return reactions.audit_reaction_counts(Tables(spark, root).reaction_pages)

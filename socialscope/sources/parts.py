@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from socialscope.sources.sinks import read_or_none
 
-#: Tasks that write one part, so that a part with a very large key is written by several.
-WRITERS = 8
+RUNS = "version int, parts int, name string, part int, run string"
 
 
 class PartedStore:
@@ -25,21 +24,20 @@ class PartedStore:
 
     def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str], parts: int = 64) -> None:
         self.spark, self.path, self.schemas = spark, path.rstrip("/"), schemas
-        known = self.contents()
-        self.parts = known[0].parts if known else parts
+        self.latest = self.contents()
+        self.parts = self.latest[0].parts if self.latest else parts
 
     def contents(self, version: int | None = None) -> list:
         """Which run wrote each table's parts, as of a version (default: the latest)."""
-        runs = read_or_none(self.spark, f"{self.path}/_runs")
+        runs = read_or_none(self.spark, f"{self.path}/_runs", RUNS)
         if runs is None:
             return []
-        if version is None:
-            version = runs.agg(F.max("version")).first()[0]
-        return runs.filter(F.col("version") == version).collect()
+        wanted = F.lit(version) if version else F.max("version").over(Window.partitionBy())
+        return runs.withColumn("wanted", wanted).filter("version = wanted").collect()
 
     def version(self) -> int:
         """Number of the latest version; 0 before the first run."""
-        return max((row.version for row in self.contents()), default=0)
+        return max((row.version for row in self.latest), default=0)
 
     def part(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.parts)).cast("int")
@@ -50,7 +48,8 @@ class PartedStore:
 
     def read(self, name: str, parts: list[int] | None = None, version: int | None = None) -> DataFrame:
         """A table or some of its parts; without rows before the first run."""
-        found = [r for r in self.contents(version) if r.name == name and (parts is None or r.part in parts)]
+        rows = self.contents(version) if version else self.latest
+        found = [r for r in rows if r.name == name and (parts is None or r.part in parts)]
         if not found:
             return self.spark.createDataFrame([], self.schemas[name])
         paths = [f"{self.path}/{name}/run={r.run}/part={r.part}" for r in found]
@@ -58,18 +57,19 @@ class PartedStore:
 
     def publish(self, tables: dict[str, DataFrame], parts: list[int]) -> None:
         """Replace the given parts of every table by these rows, all of which fall into them."""
-        run, before = uuid.uuid4().hex[:12], self.contents()
-        now = [(r.name, r.part, r.run) for r in before if r.name not in tables or r.part not in parts]
+        run = uuid.uuid4().hex[:12]
+        now = [(r.name, r.part, r.run) for r in self.latest if r.name not in tables or r.part not in parts]
         for name, rows in tables.items():
             columns = self.spark.createDataFrame([], self.schemas[name]).columns
             folder = f"{self.path}/{name}/run={run}"
             cut = rows.select(*columns, self.part(columns[0]).alias("part"))
-            spread = F.pmod(F.xxhash64(*columns), F.lit(WRITERS))
-            cut.repartition("part", spread).write.partitionBy("part").parquet(folder)
+            # Each part goes to one task, and a very large one to several.
+            cut.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
             written = self.spark.read.schema(cut.schema).parquet(folder).select("part").distinct()
             now += [(name, row.part, run) for row in written.collect()]
         version = self.version() + 1
         # A store without rows still has a version.
         listed = [(version, self.parts, *row) for row in now] or [(version, self.parts, "", -1, run)]
-        rows = self.spark.createDataFrame(listed, "version int, parts int, name string, part int, run string")
-        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/_runs")
+        rows = self.spark.createDataFrame(listed, RUNS).coalesce(1)
+        rows.write.mode("append").parquet(f"{self.path}/_runs")
+        self.latest = rows.collect()
