@@ -117,6 +117,13 @@ def members_as_of(changes: DataFrame, ts: Column | None = None) -> DataFrame:
     )
 
 
+def current_members(raw: DataFrame) -> DataFrame:
+    """Who is in each group's latest complete scan: :func:`members_as_of` after all data, without the log."""
+    _, present, audit = complete_member_scans(raw)
+    latest = audit.filter("is_complete").groupBy("scope_id").agg(F.max("scan_ts").alias("scan_ts"))
+    return present.join(latest, SCAN, "left_semi").select(F.col("scope_id").alias("group_id"), "user_id")
+
+
 def group_growth_daily(changes: DataFrame) -> DataFrame:
     """Enters, exits and net change per group and calendar day."""
     enters = F.count(F.when(F.col("action_type") == "enter", 1))

@@ -31,7 +31,7 @@ def flatten_members(raw: DataFrame) -> DataFrame:
 
 def member_page_profile(raw: DataFrame) -> DataFrame:
     """Offset, reported count and listed/distinct ids of each distinct valid page."""
-    return valid_member_pages(raw).select(
+    pages = valid_member_pages(raw, dedupe=False).select(
         "scope_id",
         "scan_ts",
         "offset",
@@ -39,7 +39,9 @@ def member_page_profile(raw: DataFrame) -> DataFrame:
         "last_offset",
         F.size("users").cast("bigint").alias("users"),
         F.size(F.array_distinct("users")).cast("bigint").alias("distinct_users"),
+        "digest",
     )
+    return pages.distinct().drop("digest")
 
 
 def scan_presences(pages: DataFrame) -> DataFrame:
@@ -53,14 +55,15 @@ def scan_presences(pages: DataFrame) -> DataFrame:
 
 
 def scan_audit(pages: DataFrame, presences: DataFrame | None = None) -> DataFrame:
-    """Audit rows of the scans in ``pages`` (already validated, one row per distinct page).
+    """Audit rows of the scans in ``pages`` (already validated; exactly repeated pages count once).
 
     ``reported_count`` is the count on the page with the highest offset (latest
     landing breaks a tie); a scan is complete when its distinct ids equal it.
     """
-    per_page = pages.groupBy(*SCAN).agg(
+    distinct_pages = pages.select(*SCAN, "offset", "landed_at", "count", F.size("users").alias("users"), "digest").distinct()
+    per_page = distinct_pages.groupBy(*SCAN).agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum(F.size("users")).cast("bigint").alias("listed"),
+        F.sum("users").cast("bigint").alias("listed"),
         F.max_by("count", F.struct("offset", "landed_at")).alias("reported_count"),
     )
     present = scan_presences(pages) if presences is None else presences
@@ -75,12 +78,12 @@ def scan_audit(pages: DataFrame, presences: DataFrame | None = None) -> DataFram
 
 def audit_member_counts(raw: DataFrame) -> DataFrame:
     """One audit row per scan with at least one valid page (an object with users and count)."""
-    return scan_audit(valid_member_pages(raw, require_count=True))
+    return scan_audit(valid_member_pages(raw, require_count=True, dedupe=False))
 
 
 def approx_scan_distinct_members(raw: DataFrame, precision: int = 14) -> DataFrame:
     """HyperLogLog estimate of each scan's distinct members, from sketches of 2 ** ``precision`` buckets."""
-    pages = valid_member_pages(raw, require_count=True)
+    pages = valid_member_pages(raw, require_count=True, dedupe=False)
     reported = pages.groupBy(*SCAN).agg(F.max_by("count", F.struct("offset", "landed_at")).alias("reported_count"))
     estimate = (
         pages.select(*SCAN, F.explode_outer("users").alias("user_id"))
@@ -99,7 +102,7 @@ def pending_member_pages(raw: DataFrame, page_size: int = 1000) -> DataFrame:
             "offset"
         ),
     )
-    landed = valid_member_pages(raw, require_count=True).select(*SCAN, "offset")
+    landed = valid_member_pages(raw, require_count=True, dedupe=False).select(*SCAN, "offset")
     return expected.join(landed, SCAN + ["offset"], "left_anti")
 
 

@@ -20,9 +20,10 @@ DEFAULT_SLOTS = [(6, 44), (7, 44), (11, 44), (12, 44), (17, 44), (19, 44), (20,
 
 def audit_photo_counts(raw: DataFrame) -> DataFrame:
     """Per photo scan: raw items returned (repeats counted) against the last reported count."""
-    pages = photo_pages(raw).filter(F.col("count").isNotNull())
-    per_page = pages.groupBy(*SCAN).agg(
-        F.sum(F.size("items")).cast("bigint").alias("raw_items"),
+    pages = photo_pages(raw, dedupe=False).filter(F.col("count").isNotNull())
+    distinct_pages = pages.select(*SCAN, "offset", "landed_at", "count", F.size("items").alias("items"), "digest").distinct()
+    per_page = distinct_pages.groupBy(*SCAN).agg(
+        F.sum("items").cast("bigint").alias("raw_items"),
         F.max_by("count", F.struct("offset", "landed_at")).alias("reported_count"),
     )
     distinct = (

@@ -42,17 +42,19 @@ def flatten_subscriptions(raw: DataFrame) -> DataFrame:
     )
 
 
-def subscriptions_as_of(raw: DataFrame, ts: Column | None = None) -> DataFrame:
-    """Each user's subscriptions of each kind at its latest scan of that branch at or before ``ts``."""
+def subscriptions_as_of(raw: DataFrame, ts: Column | None = None, distinct: bool = True) -> DataFrame:
+    """Each user's subscriptions of each kind at its latest scan of that branch at or before ``ts``.
+
+    Estimates of distinct users need no ``distinct`` rows and spare a shuffle of all of them.
+    """
     branches = branch_rows(raw, dedupe=False)
     if ts is not None:
         branches = branches.filter(F.col("scan_ts") <= ts)
     latest = branches.groupBy(*KIND).agg(F.max("scan_ts").alias("scan_ts"))
-    return (
-        branches.join(latest, KIND + ["scan_ts"], "left_semi")
-        .select(*KIND, F.explode("items").alias("subscribed_on"), "scan_ts")
-        .dropDuplicates(KIND + ["subscribed_on"])
+    rows = branches.join(latest, KIND + ["scan_ts"], "left_semi").select(
+        *KIND, F.explode("items").alias("subscribed_on"), "scan_ts"
     )
+    return rows.dropDuplicates(KIND + ["subscribed_on"]) if distinct else rows
 
 
 def subscription_changes(raw: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
@@ -85,12 +87,12 @@ def group_popularity(current: DataFrame) -> DataFrame:
     )
 
 
-def approx_group_popularity(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct current subscribers per group."""
+def approx_group_popularity(current: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct current subscribers per group, from sketches of 2 ** ``precision`` buckets."""
     return (
         current.filter(F.col("is_group") == 1)
         .groupBy(F.col("subscribed_on").alias("group_id"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("users_estimate"))
     )
 
 

@@ -77,9 +77,10 @@ def group_popularity(spark: SparkSession, root: str) -> DataFrame:
     return subscriptions.group_popularity(subscriptions_as_of(spark, root))
 
 
-def approx_group_popularity(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_group_popularity(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct current subscribers per group."""
-    return subscriptions.approx_group_popularity(subscriptions_as_of(spark, root), rsd)
+    current = subscriptions.subscriptions_as_of(Tables(spark, root).subscription_pages, distinct=False)
+    return subscriptions.approx_group_popularity(current, precision)
 
 
 def top_groups(spark: SparkSession, root: str, n: int = 200000) -> DataFrame:

@@ -153,11 +153,11 @@ def member_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, root: str, size: int = 1000) -> DataFrame:
     """Current members of all groups, numbered ascending and cut into batches of ``size``."""
-    current = members_as_of(spark, root)
+    current = changes.current_members(Tables(spark, root).member_pages)
     return ordering.assign_batches(current, size)
 
 
 def approx_group_overlap(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Pairs of groups whose current member sets have a Jaccard index of at least ``threshold``."""
-    current = members_as_of(spark, root).select("group_id", "user_id")
+    current = changes.current_members(Tables(spark, root).member_pages)
     return overlap.group_overlap(current, threshold)

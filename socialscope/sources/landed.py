@@ -162,20 +162,27 @@ def is_valid_payload(table: str, payload: Column) -> Column:
     return F.coalesce(strict_json(payload).rlike(opening), F.lit(False))
 
 
+def page_digest() -> Column:
+    """Tells a landed row's page from others of its scan, so that repeats are found without shuffling payloads."""
+    return F.xxhash64("landed_at", "offset", "payload").alias("digest")
+
+
 def member_pages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct member pages with typed ``users``, ``count``, ``last_offset`` and ``valid``.
 
     A page is valid when its payload is a JSON object with a ``users`` array.
+    ``digest`` is equal for exactly repeated rows.
     """
     parsed = parse_object(F.col("payload"), MEMBER_PAGE)
     return (
         distinct_rows(raw, dedupe)
-        .select("scope_id", "scan_ts", "landed_at", "offset", parsed.alias("p"))
+        .select("scope_id", "scan_ts", "landed_at", "offset", page_digest(), parsed.alias("p"))
         .select(
             "scope_id",
             "scan_ts",
             "landed_at",
             "offset",
+            "digest",
             F.col("p.users").alias("users"),
             F.col("p.count").alias("count"),
             F.col("p.last_offset").alias("last_offset"),
@@ -203,13 +210,16 @@ def post_pages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def photo_pages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Distinct photo pages (JSON objects with ``items``), typed; ``count`` may be null."""
+    """Distinct photo pages (JSON objects with ``items``), typed; ``count`` may be null.
+
+    ``digest`` is equal for exactly repeated rows.
+    """
     parsed = parse_object(F.col("payload"), PHOTO_PAGE)
     return (
         distinct_rows(raw, dedupe)
-        .select("scope_id", "scan_ts", "landed_at", "offset", parsed.alias("p"))
+        .select("scope_id", "scan_ts", "landed_at", "offset", page_digest(), parsed.alias("p"))
         .filter(is_valid_object(F.col("p")) & F.col("p.items").isNotNull())
-        .select("scope_id", "scan_ts", "landed_at", "offset", F.col("p.count").alias("count"), F.col("p.items").alias("items"))
+        .select("scope_id", "scan_ts", "landed_at", "offset", "digest", F.col("p.count").alias("count"), F.col("p.items").alias("items"))
     )
 
 

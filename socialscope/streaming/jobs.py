@@ -1,10 +1,10 @@
 """Streaming jobs over landed tables, run as file streams with ``availableNow`` triggers.
 
-Each job reads its landed table(s) as a stream, keeps per-scope outputs
-current with :class:`~socialscope.streaming.runner.ScopedRecompute`, and
+Each job reads its landed table(s) as a stream, keeps a store current and
 returns the current result once everything landed so far is processed.  The
 final result equals the batch job over the same rows, whatever the arrival
-order, because each scope is always recomputed from all its landed rows.
+order.  Members and walls are merged into the stores that the batch jobs use,
+without reading earlier pages again; scan audits are recomputed per scan.
 Passing the same ``store`` again resumes from its checkpoint and only
 processes newly landed files.
 """
@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.operators import campaign, members, posts, reactions
+from socialscope.operators import campaign, members
+from socialscope.operators.history import merged_changes
+from socialscope.operators.members import SCAN
+from socialscope.plans import stores
 from socialscope.plans.defaults import CAMPAIGN_LIST, TARGET_GROUP
 from socialscope.session import scratch_path
-from socialscope.streaming.changelog import ChangeLogBatches, current_changes
+from socialscope.sources.parts import PartedStore
 from socialscope.streaming.runner import ScopedRecompute, current_rows, landed_stream, run_available
 from socialscope.tables import Tables
 
@@ -25,12 +28,6 @@ AUDIT_SCHEMA = (
     "scope_id bigint, scan_ts timestamp_ntz, pages bigint, listed bigint, distinct_users bigint, "
     "reported_count bigint, is_complete boolean"
 )
-POST_STATE_SCHEMA = (
-    "source_id bigint, is_posted_by_user int, post_id bigint, comments bigint, likes bigint, reposts bigint, "
-    "views bigint, repost_from_source_id_signed bigint, repost_from_post_id bigint, "
-    "posted_dt_precise timestamp_ntz, last_scan_ts timestamp_ntz"
-)
-GROUP = ["scope_id"]
 
 
 def _store(spark: SparkSession, store: str | None, name: str) -> str:
@@ -42,30 +39,46 @@ def _run(spark: SparkSession, t: Tables, table: str, store: str, scope: list[str
     run_available(landed_stream(spark, t.path(table), schema), ScopedRecompute(store, scope, recompute), f"{store}/_checkpoint")
 
 
+def _merge_members(spark: SparkSession, t: Tables, groups: DataFrame, store: str) -> PartedStore:
+    """Merge member pages of the groups into the store as they land. A batch done twice changes nothing."""
+
+    def merge(batch: DataFrame, _: int) -> None:
+        stores.merge_member_pages(batch.join(groups, "scope_id", "left_semi"), stores.member_store(spark, store))
+
+    stream = landed_stream(spark, t.path("member_pages"), t.read("member_pages").schema)
+    run_available(stream, merge, f"{store}/_checkpoint")
+    return stores.member_store(spark, store)
+
+
 def stream_membership_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Change log of the monitored groups from member scans as they land; late scans set aside.
 
-    Each batch re-parses a touched group's pages only from its last complete
-    scan before the pages that arrived (see :mod:`socialscope.streaming.changelog`).
-    Side outputs under ``store``: ``late`` (late scans), ``audit`` (one row per scan).
+    The store keeps every scan, and :func:`late_scans` lists the late ones; they are taken out of the log on reading,
+    which works changes out again only from a group's first late scan on. ``audit`` there has one row per scan.
     """
     t = Tables(spark, root)
-    store = _store(spark, store, "stream-membership")
     monitored = t.monitor_groups.filter(F.col("is_members_scan_enabled") == 1).select(
         F.col("group_id").alias("scope_id")
     )
-    stream = landed_stream(spark, t.path("member_pages"), t.read("member_pages").schema)
-    run_available(stream, ChangeLogBatches(store, monitored, exclude_late=True), f"{store}/_checkpoint")
-    return current_changes(spark, store)
+    found = _merge_members(spark, t, monitored, _store(spark, store, "stream-membership"))
+    log = found.read("changes").withColumnRenamed("group_id", "scope_id")
+    late = late_scans(found).select(*SCAN, F.lit(False).alias("is_complete"))
+    nothing = spark.createDataFrame([], stores.MEMBER_TABLES["open_scans"])
+    kept = merged_changes(log, found.read("audit").filter("is_complete"), late, nothing, ["scope_id"], "user_id")
+    return kept.select(F.col("scope_id").alias("group_id"), "user_id", "action_type", "action_dt")
+
+
+def late_scans(store: PartedStore) -> DataFrame:
+    """Scans in a member store that arrived after a newer one of their group."""
+    return members.late_scans(store.read("pages"))
 
 
 def stream_scan_audits(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Member scan audit rows, recomputed for every scan a batch of pages touches."""
     t = Tables(spark, root)
     store = _store(spark, store, "stream-audits")
-    scan = ["scope_id", "scan_ts"]
-    _run(spark, t, "member_pages", store, scan, lambda landed: {"audit": members.audit_member_counts(landed)})
-    return current_rows(spark, store, "audit", scan, AUDIT_SCHEMA)
+    _run(spark, t, "member_pages", store, SCAN, lambda landed: {"audit": members.audit_member_counts(landed)})
+    return current_rows(spark, store, "audit", SCAN, AUDIT_SCHEMA)
 
 
 def stream_campaign_entries(
@@ -81,48 +94,31 @@ def stream_campaign_entries(
     counting; entries are its enters paired with the list's sends.
     """
     t = Tables(spark, root)
-    store = _store(spark, store, "stream-entries")
     target = spark.range(1).select(F.lit(group_id).cast("bigint").alias("scope_id"))
-    stream = landed_stream(spark, t.path("member_pages"), t.read("member_pages").schema)
-    run_available(stream, ChangeLogBatches(store, target, exclude_late=False), f"{store}/_checkpoint")
+    found = _merge_members(spark, t, target, _store(spark, store, "stream-entries"))
     recipients = campaign.campaign_recipients(t.campaign_sends, list_name)
-    return campaign.campaign_entries(current_changes(spark, store), recipients, group_id)
+    return campaign.campaign_entries(found.read("changes"), recipients, group_id)
 
 
 def stream_wall_refresh(spark: SparkSession, root: str, store: str | None = None, days: int = 10) -> DataFrame:
     """Merged recent posts of the default walls as post and reaction pages land.
 
-    Post pages and reaction pages are read as one union stream, so every batch
-    recomputes the walls it touched from all their landed pages and writes
-    their posts and reactions together; a late page of an older scan can never
-    replace values of a newer one.  Reaction state is kept under
-    ``store/reactions``.
+    Both kinds of pages are read as one union stream, so a batch's posts and reactions are published together. A late
+    page of an older scan never replaces values of a newer one. Reactions stand in the same store.
     """
     t = Tables(spark, root)
     store = _store(spark, store, "stream-walls")
     walls = t.wall_sources.select(F.col("source_id").alias("scope_id"))
-    post_stream = landed_stream(spark, t.path("post_pages"), t.read("post_pages").schema).select(
-        F.lit("post").alias("kind"), "scope_id", "scan_ts", "landed_at", "offset",
-        F.lit(None).cast("string").alias("variant"), "payload",
-    )
-    reaction_stream = landed_stream(spark, t.path("reaction_pages"), t.read("reaction_pages").schema).select(
-        F.lit("reaction").alias("kind"), "scope_id", "scan_ts", "landed_at", "offset", "variant", "payload"
+    columns = ["scope_id", "scan_ts", "landed_at", "offset", "payload"]
+    posts = landed_stream(spark, t.path("post_pages"), t.read("post_pages").schema).select(
+        *columns, F.lit(None).cast("string").alias("variant")
     )
+    reactions = landed_stream(spark, t.path("reaction_pages"), t.read("reaction_pages").schema).select(*columns, "variant")
 
-    def recompute(landed: DataFrame) -> dict[str, DataFrame]:
-        scoped = landed.join(walls, "scope_id", "left_semi")
-        post_raw = scoped.filter(F.col("kind") == "post").drop("kind", "variant")
-        reaction_raw = scoped.filter(F.col("kind") == "reaction").drop("kind")
-        state = posts.upsert_posts(post_raw, days)
-        merged = reactions.merge_reactions(reaction_raw)
-        post_wall = F.when(F.col("is_posted_by_user") == 1, F.col("source_id")).otherwise(-F.col("source_id"))
-        reaction_wall = F.when(F.col("is_target_a_user") == 1, F.col("target_id")).otherwise(-F.col("target_id"))
-        return {
-            "posts": state.withColumn("scope_id", post_wall),
-            "reactions": merged.withColumn("scope_id", reaction_wall),
-        }
-
-    run_available(
-        post_stream.unionByName(reaction_stream), ScopedRecompute(store, GROUP, recompute), f"{store}/_checkpoint"
-    )
-    return current_rows(spark, store, "posts", GROUP, POST_STATE_SCHEMA + ", scope_id bigint").drop("scope_id")
+    def merge(batch: DataFrame, _: int) -> None:
+        landed = batch.join(walls, "scope_id", "left_semi")
+        post_raw, reaction_raw = landed.filter("variant IS NULL").select(*columns), landed.filter("variant IS NOT NULL")
+        stores.merge_wall_pages(post_raw, reaction_raw, stores.wall_store(spark, store), days)
+
+    run_available(posts.unionByName(reactions), merge, f"{store}/_checkpoint")
+    return stores.wall_store(spark, store).read("posts").drop("last_offset")

@@ -9,10 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from socialscope.operators import changes, members
-from socialscope.plans import campaign, walls
+from socialscope.plans import campaign, stores, walls
 from socialscope.streaming import jobs as streams
-from socialscope.streaming.changelog import current_late_scans
-from socialscope.streaming.runner import current_rows
 from socialscope.tables import LIST_TABLES
 from tests.compare import normalized
 from tests.conftest import data_root
@@ -81,7 +79,7 @@ def test_membership_stream_with_pages_landing_out_of_order(spark, landing):
         land(chunk, "member_pages", dest)
         result = streams.stream_membership_changes(spark, dest, store)
     same(result, expected_stream_changes(spark, src))
-    late = current_late_scans(spark, store)
+    late = streams.late_scans(stores.member_store(spark, store))
     raw = spark.read.parquet(f"{src}/member_pages.parquet")
     monitored = spark.read.parquet(f"{src}/monitor_groups.parquet").filter("is_members_scan_enabled = 1")
     scoped = raw.join(monitored.select(F.col("group_id").alias("scope_id")), "scope_id", "left_semi")
@@ -119,5 +117,4 @@ def test_wall_stream_equals_batch(spark, landing):
         land(reactions_part, "reaction_pages", dest)
         result = streams.stream_wall_refresh(spark, dest, store)
     same(result, walls.refresh_walls(spark, src))
-    stored = current_rows(spark, store, "reactions", ["scope_id"], "scope_id bigint").drop("scope_id")
-    same(stored, walls.refresh_wall_reactions(spark, src))
+    same(stores.stored_reactions(stores.wall_store(spark, store)), walls.refresh_wall_reactions(spark, src))
