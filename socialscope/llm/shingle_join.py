@@ -31,6 +31,8 @@ SIMILAR = (3, 4)
 #: Sets of fewer shingles than this have one part for each shingle; bands above double in size.
 FIRST_BAND = 64
 SKETCH_WORDS = 8
+#: How many times finer the sketches are that decide which documents of one signature are compared.
+FINER = 4
 #: With how many documents of other groups one is compared first; four times as many in each further round.
 FIRST_PARTNERS = 4
 #: Pairs that a task holds before it drops all but each document's nearest.
@@ -91,14 +93,14 @@ def signatures(features: np.ndarray, similar: tuple[int, int] = SIMILAR) -> np.n
     return np.concatenate(found)
 
 
-def sketch(features: np.ndarray) -> np.ndarray:
+def sketch(features: np.ndarray, finer: int = 1) -> np.ndarray:
     """Bits that tell whether an odd number of features falls on each; sets differ in at least as many features as bits.
 
-    There are as many bits as features or more, a power of two. Halves can be combined with an exclusive
-    or, which gives the sketch of half the length.
+    There are ``finer`` times as many bits as features or more, a power of two. Halves can be combined with an
+    exclusive or, which gives the sketch of half the length. The finer a sketch, the fewer differences cancel out.
     """
     bits = 64 * SKETCH_WORDS
-    while bits < len(features):
+    while bits < finer * len(features):
         bits *= 2
     odd = np.bincount((scrambled(features) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
@@ -133,12 +135,12 @@ def set_table(docs: DataFrame, similar: tuple[int, int], key: str, text: str) ->
             sets = [shingles(t) for t in texts_of(part)]
             lists = lambda parts: pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), np.concatenate(parts).view(np.int64))
             digests = [xxh64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
-            full = [sketch(s) for s in sets]
-            columns = [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.int64()), lists(full), lists([signatures(s, similar) for s in sets])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "sketch", "signatures"])
+            sketches = [lists([sketch(s, finer) for s in sets]) for finer in (1, FINER)]
+            columns = [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.int64()), *sketches, lists([signatures(s, similar) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "sketch", "fine_sketch", "signatures"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return stored(docs.select(key, text).mapInArrow(read, f"id {kind}, n long, digest long, sketch array<long>, signatures array<long>"))
+    return stored(docs.select(key, text).mapInArrow(read, f"id {kind}, n long, digest long, sketch array<long>, fine_sketch array<long>, signatures array<long>"))
 
 
 def may_link(similar: tuple[int, int]) -> Column:
@@ -254,7 +256,9 @@ def near_duplicates(docs: DataFrame, similar: tuple[int, int] = SIMILAR, key: st
     sets = set_table(docs, similar, key, text)
     bucket = Window.partitionBy("signature")
     shared = sets.select("id", F.explode("signatures").alias("signature")).withColumns({"first": F.min("id").over(bucket), "last": F.max("id").over(bucket)})
-    shared = stored(shared.where("first < last").drop("last"))
+    # Near copies share many signatures. Those with the same documents count as one, named for these documents.
+    members = F.xxhash64(F.bit_xor(F.xxhash64("id")).over(bucket), F.count("id").over(bucket), "first")
+    shared = stored(shared.where("first < last").select("id", members.alias("signature"), "first").distinct())
     found = links(shared.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), sets, docs, similar, key, text)
     found = stored(found)
     groups, most = components(found), FIRST_PARTNERS
@@ -265,10 +269,11 @@ def near_duplicates(docs: DataFrame, similar: tuple[int, int] = SIMILAR, key: st
     while True:
         grouped = shared.join(groups, "id", "left").withColumn("component", own("component"))
         split = grouped.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low < high")
-        more = stored(cross_pairs(split.select("signature", "id", "component").join(sets.select("id", "n", "sketch"), "id"), similar, most))
+        meetings = split.select("signature", "id", "component").join(sets.select("id", "n", F.col("fine_sketch").alias("sketch")), "id")
+        more = stored(cross_pairs(meetings, similar, most).groupBy("a", "b").agg(F.max("cut").alias("cut")))
         if more.isEmpty():
             break
-        found = stored(found.union(links(more.select("a", "b").distinct(), sets, docs, similar, key, text)))
+        found = stored(found.union(links(more.select("a", "b"), sets, docs, similar, key, text)))
         groups = components(found)
         if more.where("cut").isEmpty():
             break
