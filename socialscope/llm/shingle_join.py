@@ -6,9 +6,10 @@ one part form a signature. A set gives just so many signatures, those of its ful
 must share one with every set similar enough, whatever the differences are. Sets near the lower end of
 their band also give signatures for the band below, so that neighbours across a border meet.
 
-Documents that share a signature are compared with the first one that has it. Those that this leaves in
-different groups are then compared with each other, nearest first and in rounds, unless sketches of the
-sets already rule them out.
+Of documents with equal sets only the first takes part; the others are linked to it. Documents that share a
+signature are compared with the first one that has it. Those that this leaves outside its group are then
+compared with all others of the signature, in blocks of bounded size, unless sketches of the sets already
+rule them out. No pair is compared twice.
 """
 
 from __future__ import annotations
@@ -34,9 +35,13 @@ SKETCH_WORDS = 8
 #: How many times finer the sketches are that decide which documents of one signature are compared.
 FINER = 4
 #: With how many documents of other groups one is compared first; four times as many in each further round.
-FIRST_PARTNERS = 4
+FIRST_PARTNERS = 64
 #: Pairs that a task holds before it drops all but each document's nearest.
 KEPT_PAIRS = 1_000_000
+#: Rows of one signature that meet in one block.
+BLOCK = 2_048
+#: Words of sketches, and pairs, that are compared at a time.
+WORDS_AT_ONCE, PAIRS_AT_ONCE = 1 << 22, 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,8 +127,10 @@ def least_apart(lists: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray
         return found
 
     for size in np.unique(least):
-        own = least == size
-        apart[own] = np.bitwise_count((words(a[own], size) ^ words(b[own], size)).view(np.uint64)).sum(1, dtype=np.int64)
+        same_size, step = np.flatnonzero(least == size), max(1, WORDS_AT_ONCE // size)
+        for start in range(0, len(same_size), step):
+            own = same_size[start : start + step]
+            apart[own] = np.bitwise_count((words(a[own], size) ^ words(b[own], size)).view(np.uint64)).sum(1, dtype=np.int64)
     return apart
 
 
@@ -195,36 +202,55 @@ def nearest(found: np.ndarray, most: int) -> np.ndarray:
     return found[places(found[:, 0]) < most]
 
 
+def in_blocks(rows: DataFrame, block: int) -> DataFrame:
+    """Deal each signature's rows into cells of bounded size, so that every row outside meets every other row.
+
+    ``outside`` marks the rows to compare with all others of their ``signature``. They are cut into blocks, all rows
+    into blocks of their own, and each two blocks meet in one cell. In a cell, ``seeks`` marks rows of the
+    first block and ``sought`` rows of the second.
+    """
+    bucket = Window.partitionBy("signature")
+    blocks = lambda n: F.ceil(n / block).cast("int")
+    sizes = {"seekers": blocks(F.count_if("outside").over(bucket)), "others": blocks(F.count("*").over(bucket))}
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    across = F.transform(F.sequence(F.lit(0), F.col("seekers") - 1), lambda i: cell(i, own("others")))
+    along = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda j: cell(own("seekers"), j))
+    cells = F.when(F.col("outside"), F.array_union(across, along)).otherwise(across)
+    dealt = rows.withColumns(sizes).where("seekers > 0").withColumn("cell", F.explode(cells))
+    seeks, sought = F.col("outside") & (F.col("cell.i") == own("seekers")), F.col("cell.j") == own("others")
+    return dealt.select(F.xxhash64("signature", "cell.i", "cell.j").alias("cell"), "id", "component", seeks.alias("seeks"), sought.alias("sought"))
+
+
 def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> DataFrame:
-    """Pairs with a common signature but different groups that the sketches don't rule out.
+    """Pairs of one cell but different groups that the sketches don't rule out.
 
-    Rows are sorted by signature and each is compared with the next, then with the one after it, and so on
-    while any signature has rows left, all of a task's rows at once. Documents outside the group of their
-    signature's first one give pairs with the ``most`` nearest others; ``cut`` tells whether one had more.
+    Each row that seeks gives pairs with the ``most`` nearest rows sought; ``cut`` tells whether it had more.
     """
     part, whole = similar
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> pa.RecordBatch:
-            table = table.combine_chunks()
             column = lambda name: table.column(name).to_numpy()
-            signature, group, n = column("signature"), column("component"), column("n")
-            outside = group != group[np.searchsorted(signature, signature)]
+            cell, group, n, sought = map(column, ("cell", "component", "n", "sought"))
             sketches = pa.concat_arrays(table.column("sketch").chunks)
-            at, step, found, waiting = np.arange(len(signature) - 1), 1, [np.empty((0, 3), np.int64)], 0
-            while len(at := at[at + step < len(signature)]) and len(at := at[signature[at] == signature[at + step]]):
-                near_size = np.minimum(n[at], n[at + step]) * whole >= np.maximum(n[at], n[at + step]) * part
-                a = at[near_size & (group[at] != group[at + step])]
-                apart = least_apart(sketches, a, a + step)
-                good = apart * (whole + part) <= (n[a] + n[a + step]) * (whole - part)
-                a, apart = a[good], apart[good]
-                found += [np.c_[a, a + step, apart][outside[a]], np.c_[a + step, a, apart][outside[a + step]]]
-                waiting += 2 * len(a)
+            seekers = np.flatnonzero(column("seeks"))
+            start = np.searchsorted(cell, cell[seekers])
+            count = np.searchsorted(cell, cell[seekers], "right") - start
+            found, waiting = [np.empty((0, 3), np.int64)], 0
+            for own in np.split(np.arange(len(seekers)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS_AT_ONCE)) + 1):
+                a = np.repeat(seekers[own], count[own])
+                b = np.arange(len(a)) + np.repeat(start[own] - np.cumsum(count[own]) + count[own], count[own])
+                good = sought[b] & (group[a] != group[b]) & (np.minimum(n[a], n[b]) * whole >= np.maximum(n[a], n[b]) * part)
+                a, b = a[good], b[good]
+                apart = least_apart(sketches, a, b)
+                good = apart * (whole + part) <= (n[a] + n[b]) * (whole - part)
+                found.append(np.c_[a, b, apart][good])
+                waiting += len(found[-1])
                 if waiting > KEPT_PAIRS:
                     found, waiting = [nearest(np.concatenate(found), most + 1)], 0
-                step += 1
             best = nearest(np.concatenate(found), most + 1)
-            cut = np.bincount(best[:, 0], minlength=len(signature))[best[:, 0]] > most
+            cut = np.bincount(best[:, 0], minlength=len(cell))[best[:, 0]] > most
             rows = np.unique(np.c_[best[:, :2].min(1), best[:, :2].max(1), cut][places(best[:, 0]) < most], axis=0)
             ids = table.column("id").combine_chunks()
             return pa.RecordBatch.from_arrays([ids.take(pa.array(rows[:, 0])), ids.take(pa.array(rows[:, 1])), pa.array(rows[:, 2] > 0)], ["a", "b", "cut"])
@@ -233,9 +259,9 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> Dat
         for batch in batches:
             if not batch.num_rows:
                 continue
-            signature = batch.column(0).to_numpy()
-            whole_ones = int(np.searchsorted(signature, signature[-1]))  # the last signature may go on in the next batch
-            if whole_ones or (waiting and waiting[-1].column(0)[-1].as_py() != signature[-1]):
+            cell = batch.column(0).to_numpy()
+            whole_ones = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on in the next batch
+            if whole_ones or (waiting and waiting[-1].column(0)[-1].as_py() != cell[-1]):
                 yield pairs(pa.Table.from_batches([*waiting, batch.slice(0, whole_ones)]))
                 waiting = []
             waiting.append(batch.slice(whole_ones))
@@ -243,7 +269,7 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> Dat
             yield pairs(pa.Table.from_batches(waiting))
 
     kind = meetings.schema["id"].dataType.simpleString()
-    rows = meetings.repartition("signature").sortWithinPartitions("signature", "id").select("signature", "id", "component", "n", "sketch")
+    rows = meetings.repartition("cell").sortWithinPartitions("cell", "id").select("cell", "id", "component", "n", "sketch", "seeks", "sought")
     return rows.mapInArrow(compare, f"a {kind}, b {kind}, cut boolean")
 
 
@@ -254,28 +280,35 @@ def near_duplicates(docs: DataFrame, similar: tuple[int, int] = SIMILAR, key: st
     words have an empty set and no links. Rows that repeat an id count as one document; every row gives a row.
     """
     sets = set_table(docs, similar, key, text)
+    first = sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = stored(sets.select("id", "digest", "n").join(first, ["digest", "n"]).where("id > first").select("id", "first", "digest"))
+    distinct = sets.select("id", "digest", "signatures").join(copies, ["id", "digest"], "left_anti")
     bucket = Window.partitionBy("signature")
-    shared = sets.select("id", F.explode("signatures").alias("signature")).withColumns({"first": F.min("id").over(bucket), "last": F.max("id").over(bucket)})
+    shared = distinct.select("id", F.explode("signatures").alias("signature")).withColumns({"first": F.min("id").over(bucket), "last": F.max("id").over(bucket)})
     # Near copies share many signatures. Those with the same documents count as one, named for these documents.
     members = F.xxhash64(F.bit_xor(F.xxhash64("id")).over(bucket), F.count("id").over(bucket), "first")
     shared = stored(shared.where("first < last").select("id", members.alias("signature"), "first").distinct())
-    found = links(shared.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), sets, docs, similar, key, text)
-    found = stored(found)
+    tried = stored(shared.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    found = stored(links(tried, sets, docs, similar, key, text).union(copies.select("id", "first")))
     groups, most = components(found), FIRST_PARTNERS
 
-    # Where a signature's documents are in several groups, some were only compared with the first. The nearest
-    # are compared next. What links is one group from then on, so many near copies never meet in all pairs.
+    # Documents outside the group of their signature's first one may link to others there. The nearest are compared
+    # first. What links is one group from then on, so many near copies never meet in all pairs.
     own = lambda name: F.coalesce(name, F.col("id"))
     while True:
         grouped = shared.join(groups, "id", "left").withColumn("component", own("component"))
-        split = grouped.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low < high")
-        meetings = split.select("signature", "id", "component").join(sets.select("id", "n", F.col("fine_sketch").alias("sketch")), "id")
-        more = stored(cross_pairs(meetings, similar, most).groupBy("a", "b").agg(F.max("cut").alias("cut")))
-        if more.isEmpty():
+        outside = F.col("component") != F.min_by("component", "id").over(bucket)
+        meetings = in_blocks(grouped.withColumn("outside", outside), BLOCK).join(sets.select("id", "n", F.col("fine_sketch").alias("sketch")), "id")
+        near = stored(cross_pairs(meetings, similar, most).groupBy("a", "b").agg(F.max("cut").alias("cut")))
+        if near.isEmpty():
             break
-        found = stored(found.union(links(more.select("a", "b"), sets, docs, similar, key, text)))
-        groups = components(found)
-        if more.where("cut").isEmpty():
+        more = stored(near.select("a", "b").join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+        new = stored(links(more, sets, docs, similar, key, text))
+        if not new.isEmpty():
+            found = found.union(new)
+            groups = components(found)
+        if near.where("cut").isEmpty():
             break
+        tried = tried.union(more)
         most *= 4
     return sets.join(groups, "id", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own("component").alias("component_id"))

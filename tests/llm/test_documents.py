@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from socialscope.llm import language, likelihood, line_dedup, neighbours, personal_data, shingle_join, site_quality
 
@@ -38,7 +39,9 @@ def test_near_copies_equal_brute_force(spark):
     assert found == dict(enumerate(group))
 
 
-def test_many_near_copies_meet_in_few_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("block", [shingle_join.BLOCK, 16])
+def test_many_near_copies_meet_in_few_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     rng = random.Random(8)
     base = words(rng, 60).split()
     # The first differs from the base at its start, the others in one later place each: many of these link only among themselves.
