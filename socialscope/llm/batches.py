@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000, text: int = 1) -> Iterator[pa.RecordBatch]:
@@ -26,3 +28,12 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000, text:
 def texts_of(batch: pa.RecordBatch, text: int = 1) -> list[str]:
     """The texts of a slice; a null text is empty."""
     return pc.fill_null(batch.column(text), "").to_pylist()
+
+
+def lowest(rows: DataFrame, order: str, most: int) -> DataFrame:
+    """Rows among which the ``most`` with the lowest hashes in ``order`` are, and few others, whatever the size of the table.
+
+    Sorted out of these, a sample of ``most`` rows reaches the driver without as many from every partition.
+    """
+    share = 4 * most / max(1, rows.select(order).count())
+    return rows if share >= 1 else rows.where(F.col(order) < int(share * 2**64) - 2**63)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialscope.llm.batches import slices, texts_of
+from socialscope.llm.batches import lowest, slices, texts_of
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -121,6 +121,7 @@ def text_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def training_cuts(labelled: DataFrame, most: int = 4000, key: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple[list[str], list[str]]:
     """Cuts of 250 characters from ``most`` labelled documents, chosen by a hash of their ids, with their languages."""
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.xxhash64(key).alias("order"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    known = lowest(known, "order", most)
     place = lambda i: 1 + F.pmod(F.xxhash64("order", F.lit(i)), F.greatest(F.length("text") - 250, F.lit(1)))
     cuts = known.select("order", "lang", *(F.substring("text", place(i).cast("int"), F.lit(250)).alias(f"cut{i}") for i in range(3)))
     rows = cuts.orderBy("order", "lang", "cut0").limit(most).collect()

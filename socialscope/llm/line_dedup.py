@@ -92,17 +92,18 @@ def repeated_blocks(runs: DataFrame) -> DataFrame:
 def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without the passages that a document with a smaller id has too.
 
-    Returns all columns of ``docs`` with the shorter text, and ``removed_lines``. A passage is one or more
+    Returns all columns of ``docs`` with the shorter text, and ``removed_lines``, in place of any column of that name. A passage is one or more
     whole lines in a row with ``least_words`` words or more. The first document keeps it. Null and empty
     texts, and rows without an id, stay as they are; repeated rows are treated alike.
     """
     blocks = repeated_blocks(run_table(docs, least_words, key, text))
-    found = blocks.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("_blocks"))
-    found = found.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "_blocks")
-    joined = docs.join(found, (docs[key] == F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_mark")), "left")
-    inside = lambda i: F.exists("_blocks", lambda b: (i >= b["start"]) & (i < b["end"]))
-    lines = F.split(docs[text], "\n")
+    found = blocks.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("blocks"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("mark"))
+    joined = rows.join(found, ["id", "mark"], "left")
+    inside = lambda i: F.exists("blocks", lambda b: (i >= b["start"]) & (i < b["end"]))
+    whole = F.col("row").getField(text)
+    lines = F.split(whole, "\n")
     left = F.filter(lines, lambda _, i: ~inside(i))
-    shorter = F.when(F.col("_blocks").isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
-    removed = F.when(F.col("_blocks").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return joined.select(*(shorter.alias(c) if c == text else docs[c] for c in docs.columns), removed.alias("removed_lines"))
+    shorter = F.when(F.col("blocks").isNull(), whole).otherwise(F.array_join(left, "\n"))
+    removed = F.when(F.col("blocks").isNull(), 0).otherwise(F.size(lines) - F.size(left))
+    return joined.select(*(shorter.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"), removed.alias("removed_lines"))

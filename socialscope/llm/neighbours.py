@@ -28,6 +28,11 @@ def rotation(size: int, seed: int = 11) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def to_unit_range(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which changes no cosine, so that squares neither overflow nor vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Packed signs of the rotated unit vectors, and each one's inner product with its own code."""
     turned = vectors @ turn
@@ -76,6 +81,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id"
             return nothing
         ids, asks = vectors["id"].to_numpy(), queries["id"].to_numpy()
         v, q = np.stack(vectors["v"].to_numpy()), np.stack(queries["v"].to_numpy())
+        v, q = to_unit_range(v), to_unit_range(q)
         v_size, q_size = np.linalg.norm(v, axis=1), np.linalg.norm(q, axis=1)
         turn = rotation(v.shape[1])
         codes, own = encode(v / v_size[:, None], turn)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialscope.llm.batches import slices, texts_of
+from socialscope.llm.batches import lowest, slices, texts_of
 from socialscope.llm.tagger import Tagger, character_groups
 
 KINDS = ("email", "ip", "card", "phone")
@@ -102,7 +102,7 @@ def learn(docs: DataFrame, most: int = 2_000, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["order", "groups", "tags"])
 
     marked = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(key).alias("order"), F.col(text).alias("text"))
-    rows = marked.mapInArrow(label, "order long, groups binary, tags binary").orderBy("order", "groups").limit(most).collect()
+    rows = lowest(marked, "order", most).mapInArrow(label, "order long, groups binary, tags binary").orderBy("order", "groups").limit(most).collect()
     if not rows:
         return None
     matrix = lambda name: np.frombuffer(b"".join(bytes(r[name]) for r in rows), np.uint8).reshape(-1, WINDOW)

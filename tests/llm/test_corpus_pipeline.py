@@ -16,3 +16,14 @@ def test_near_copies_are_dropped_row_by_row(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").orderBy("doc_id").collect()]
     assert found == [(3, f"{text} more"), (5, other), (7, third), (8, None)]
+
+
+def test_columns_may_have_any_name(spark):
+    passage = "\n".join(" ".join(f"w{i}{j}" for j in range(30)) for i in range(2))
+    names = ("row", "place", "id", "mark", "blocks", "_row", "_id", "_blocks", "removed_lines", "redacted", "text_", "start")
+    rows = [(1, passage, *names), (2, f"{passage}\nmail a@b.org now", *names), (3, None, *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", *names], name
+    assert [tuple(r) for r in docs.orderBy("doc_id").collect()] == [rows[0], (2, "mail [email] now", *names), rows[2]]

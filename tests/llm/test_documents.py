@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from socialscope.llm import language, likelihood, line_dedup, neighbours, personal_data, shingle_join, site_quality
+from socialscope.llm import batches, language, likelihood, line_dedup, neighbours, personal_data, shingle_join, site_quality
 
 
 def words(rng, n):
@@ -147,6 +147,20 @@ def test_neighbours_equal_brute_force(spark):
     assert found == want
 
 
+def test_neighbours_of_very_large_and_small_vectors(spark):
+    rows = [(0, [1e200, 1e200]), (1, [1e-200, 1e-200]), (2, [1e300, 0.0]), (3, [-1e-310, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = [(r.vec_id, round(r.score, 12)) for r in neighbours.nearest(frame, frame.vec_id == 0).orderBy("rank").collect()]
+    assert found == [(1, 1.0), (2, round(0.5**0.5, 12)), (3, -round(0.5**0.5, 12))]
+
+
+def test_samples_hold_the_lowest_hashes(spark):
+    rows = spark.range(5000).selectExpr("xxhash64(id) as order")
+    few = batches.lowest(rows, "order", 50)
+    want = rows.orderBy("order").limit(50).collect()
+    assert few.orderBy("order").limit(50).collect() == want and few.count() < 400
+
+
 def test_repetition_counts(spark):
     text = "a b c x a b c\na b c x a b c\n\n#$ y"
     row = likelihood.with_repetition(spark.createDataFrame([(text,)], "text string")).first()
