@@ -1,31 +1,40 @@
 """Nearest neighbours by cosine, with randomly rotated one-bit codes.
 
-Every vector is scaled to length one, rotated by one random rotation, and reduced to the signs of its
-components and one correction scalar, the inner product of the vector with its own code. The inner
-product of a query with a vector is estimated from the code alone; its error has a known bound, in
-units of the spread that a random rotation gives. Vectors whose upper bound reaches the lower bound
-of the k-th best estimate are compared again with the original vectors.
+Every vector is scaled to length one, turned at random into a space of more dimensions, and reduced to the
+packed signs of its components and one correction scalar, the inner product of the vector with its own code.
+Queries are rounded to a few bit planes, so that counting common bits of packed words estimates an inner
+product. The error has a known bound, in units of the spread that a random rotation gives. The best estimates
+are compared with the original vectors first; from then on, only vectors whose upper bound reaches the k-th
+best cosine found are.
 
 Queries and vectors are cut into blocks, and each pair of blocks is one group of bounded size.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors and queries that meet in one group.
-VECTOR_BLOCK, QUERY_BLOCK = 16_384, 2_048
+VECTOR_BLOCK, QUERY_BLOCK = 16_384, 8_192
 #: Bound of the estimate's error, in standard deviations.
-DEVIATIONS = 4.0
+DEVIATIONS = 3.0
+#: Bits of a code for each component of a vector, and bits to which a query's components are rounded.
+BITS_EACH, PLANES = 4, 4
+#: Queries whose estimates are held at a time, and pairs compared exactly at a time.
+QUERIES_AT_ONCE, PAIRS_AT_ONCE = 16, 1 << 16
 
 
+@lru_cache(maxsize=4)
 def rotation(size: int, seed: int = 11) -> np.ndarray:
-    """A random orthogonal matrix, the same in every task."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+    """A random matrix with orthonormal rows, the same in every task; its width is a multiple of 64."""
+    wide = -(-BITS_EACH * size // 64) * 64
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((wide, size)))
+    return (q * np.sign(np.diag(r))).T
 
 
 def to_unit_range(vectors: np.ndarray) -> np.ndarray:
@@ -33,21 +42,54 @@ def to_unit_range(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
 
 
-def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed signs of the rotated unit vectors, and each one's inner product with its own code."""
-    turned = vectors @ turn
-    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(1) / turned.shape[1] ** 0.5
+def packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as rows of 64-bit words."""
+    return np.packbits(bits, axis=-1).view(np.uint64)
+
+
+def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed signs of the turned unit vectors, and each one's inner product with its own code."""
+    turned = vectors @ rotation(vectors.shape[1])
+    return packed(turned > 0), np.abs(turned).sum(1) / turned.shape[1] ** 0.5
+
+
+def estimates(codes: np.ndarray, own: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The inner product of each unit query with each coded vector, estimated from the packed bits."""
+    turned = queries @ rotation(queries.shape[1])
+    low = turned.min(1, keepdims=True)
+    step = np.maximum(turned.max(1, keepdims=True) - low, 1e-300) / (2**PLANES - 1)
+    levels = np.rint((turned - low) / step).astype(np.uint8)
+    common = np.zeros((len(queries), len(codes)), np.float32)
+    words, planes = np.ascontiguousarray(codes.T), [packed(levels >> plane & 1) for plane in range(PLANES)]
+    for query, row in enumerate(common):
+        for plane, bits in enumerate(planes):
+            row += np.bitwise_count(words & bits[query][:, None]).sum(0, dtype=np.uint16) * np.float32(2**plane)
+    common *= (2 * step).astype(np.float32)
+    common += (2 * low * np.bitwise_count(codes).sum(1) - turned.sum(1, keepdims=True)).astype(np.float32)
+    common /= (turned.shape[1] ** 0.5 * own).astype(np.float32)
+    return common
+
+
+def error_bounds(own: np.ndarray, bits: int) -> np.ndarray:
+    """How far the estimates for each vector may be off."""
+    return DEVIATIONS * np.sqrt(np.maximum(1 - own**2, 0)) / own / (bits - 1) ** 0.5
+
+
+def products(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The inner products of the given pairs."""
+    cuts = range(0, len(rows), PAIRS_AT_ONCE)
+    return np.concatenate([np.empty(0), *(np.einsum("ij,ij->i", queries[rows[i : i + PAIRS_AT_ONCE]], vectors[columns[i : i + PAIRS_AT_ONCE]]) for i in cuts)])
 
 
-def candidates(codes: np.ndarray, own: np.ndarray, queries: np.ndarray, turn: np.ndarray, k: int) -> np.ndarray:
-    """For each query, which vectors may be among its k nearest by the bounds of their estimates."""
-    size = turn.shape[0]
-    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
-    estimate = (queries @ turn).astype(np.float32) @ signs.T / size**0.5 / own.astype(np.float32)
-    error = (DEVIATIONS * np.sqrt(np.maximum(1 - own**2, 0)) / own / max(size - 1, 1) ** 0.5).astype(np.float32)
-    low = estimate - error
-    kth = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -np.inf, np.float32)
-    return estimate + error >= kth[:, None]
+def candidates(codes: np.ndarray, own: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """For each query, which of the unit vectors may be among its k nearest by the bounds of their estimates."""
+    found = estimates(codes, own, queries)
+    if len(codes) <= k:
+        return np.ones(found.shape, bool)
+    best = np.argpartition(found, -k, axis=1)[:, -k:]
+    least = products(queries, vectors, np.repeat(np.arange(len(queries)), k), best.ravel()).reshape(-1, k).min(1)
+    found += error_bounds(own, 64 * codes.shape[1]).astype(np.float32)
+    return found >= (least[:, None] - 1e-5).astype(np.float32)
 
 
 def usable(vector: str) -> Column:
@@ -83,17 +125,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id"
         v, q = np.stack(vectors["v"].to_numpy()), np.stack(queries["v"].to_numpy())
         v, q = to_unit_range(v), to_unit_range(q)
         v_size, q_size = np.linalg.norm(v, axis=1), np.linalg.norm(q, axis=1)
-        turn = rotation(v.shape[1])
-        codes, own = encode(v / v_size[:, None], turn)
-        scaled = q / q_size[:, None]
+        v_unit, q_unit = v / v_size[:, None], q / q_size[:, None]
+        codes, own = encode(v_unit)
         parts = [nothing]
-        for start in range(0, len(q), 256):
-            rows, columns = np.nonzero(candidates(codes, own, scaled[start : start + 256], turn, k + 1))
+        for start in range(0, len(q), QUERIES_AT_ONCE):
+            rows, columns = np.nonzero(candidates(codes, own, v_unit, q_unit[start : start + QUERIES_AT_ONCE], k + 1))
             rows += start
             other = asks[rows] != ids[columns]
             rows, columns = rows[other], columns[other]
-            products = [np.einsum("ij,ij->i", q[rows[i : i + 65536]], v[columns[i : i + 65536]]) for i in range(0, len(rows), 65536)]
-            score = np.concatenate([*products, np.empty(0)]) / (q_size[rows] * v_size[columns])
+            score = products(q, v, rows, columns) / (q_size[rows] * v_size[columns])
             order = np.lexsort((ids[columns], -score, rows))
             rows, columns, score = rows[order], columns[order], score[order]
             best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k

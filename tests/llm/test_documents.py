@@ -147,6 +147,19 @@ def test_neighbours_equal_brute_force(spark):
     assert found == want
 
 
+def test_estimates_stay_within_their_bounds_and_rule_most_vectors_out():
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((4000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    codes, own = neighbours.encode(vectors)
+    assert codes.nbytes == len(vectors) * 48 * neighbours.BITS_EACH / 8
+    true = vectors[:40] @ vectors.T
+    off = np.abs(neighbours.estimates(codes, own, vectors[:40]) - true) > neighbours.error_bounds(own, 64 * codes.shape[1])
+    assert off.mean() < 0.005
+    kept = neighbours.candidates(codes, own, vectors, vectors[:40], 6)
+    assert kept.mean() < 0.25 and np.take_along_axis(kept, np.argsort(-true)[:, :6], 1).all()
+
+
 def test_neighbours_of_very_large_and_small_vectors(spark):
     rows = [(0, [1e200, 1e200]), (1, [1e-200, 1e-200]), (2, [1e300, 0.0]), (3, [-1e-310, 0.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
