@@ -7,7 +7,7 @@ ever broadcast, and N is a parameter, so the broadcast side has a proven bound.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialscope.operators.groups import normalize_groups, sizes_as_of
@@ -17,6 +17,8 @@ from socialscope.operators.subscriptions import subscriptions_as_of
 from socialscope.session import checkpoint_dir
 from socialscope.sources.landed import valid_member_pages
 
+#: Groups whose counts are added up in one task.
+RUN = 100_000
 AUDIENCE_COLUMNS = ["user_id", "best_group_id", "best_k", "best_cnt_users", "sum_k"]
 SIMILAR_COLUMNS = ["group_id", "seed_users", "members_count", "k"]
 
@@ -46,9 +48,12 @@ def seed_users(raw: DataFrame, seed_group: int, as_of: Column | None = None) ->
 
 
 def score_groups(
-    seed: DataFrame, current_subscriptions: DataFrame, sizes: DataFrame, seed_group: int, top_n: int
+    seed: DataFrame, current_subscriptions: DataFrame, sizes: DataFrame, seed_group: int, top_n: int | None
 ) -> DataFrame:
-    """Top ``top_n`` groups by ``k`` (ties: smaller group_id) among those with size > 0 and a seed subscriber."""
+    """Top ``top_n`` groups by ``k`` (ties: smaller group_id) among those with size > 0 and a seed subscriber.
+
+    With None, all of these groups, in no order.
+    """
     subs = current_subscriptions.filter(F.col("is_group") == 1).select(
         "user_id", F.col("subscribed_on").alias("group_id")
     )
@@ -62,7 +67,9 @@ def score_groups(
         .filter((F.col("group_id") != F.lit(seed_group)) & (F.col("members_count") > 0))
         .withColumn("k", F.col("seed_users") / F.col("members_count"))
     )
-    return scored.orderBy(F.col("k").desc(), F.col("group_id").asc()).limit(top_n).select(*SIMILAR_COLUMNS)
+    if top_n is not None:
+        scored = scored.orderBy(F.col("k").desc(), F.col("group_id").asc()).limit(top_n)
+    return scored.select(*SIMILAR_COLUMNS)
 
 
 def similar_groups(
@@ -186,3 +193,30 @@ def multi_hop_extension(
     if selected is None:
         return spark.createDataFrame([], "group_id bigint, round int, k double, pool_users bigint")
     return selected
+
+
+def running_total(rows: DataFrame, names: list[str], order: str) -> DataFrame:
+    """Replaces each column by its sum up to the row, with ``order`` = 1, 2, ...: within runs of rows, plus all runs before."""
+    runs = rows.withColumn("run", F.floor((F.col(order) - 1) / RUN))
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    totals = runs.groupBy("run").agg(*(F.sum(c).alias(f"before_{c}") for c in names))
+    before = totals.select("run", *(F.coalesce(F.sum(f"before_{c}").over(earlier), F.lit(0)).alias(f"before_{c}") for c in names))
+    within = Window.partitionBy("run").orderBy(order)
+    summed = {c: F.sum(c).over(within) + F.col(f"before_{c}") for c in names}
+    return runs.join(F.broadcast(before), "run").withColumns(summed).drop("run", *(f"before_{c}" for c in names))
+
+
+def backtest_top_n(groups: DataFrame, members: DataFrame, seed: DataFrame, entered: DataFrame) -> DataFrame:
+    """For every number of similar groups, the audience they give and how many of it entered the seed group later.
+
+    ``groups`` are all scored groups, ``members`` their ``(group_id, user_id)``, ``entered`` the users with a later
+    entry. Each outsider counts from the first of their groups on, so one pass serves all numbers of groups.
+    """
+    numbered = with_ordinal(groups.select("group_id", "k"), [F.col("k").desc(), F.col("group_id").asc()], "n")
+    outside = members.join(seed.select("user_id"), "user_id", "left_anti").join(numbered.select("group_id", "n"), "group_id")
+    first = outside.groupBy("user_id").agg(F.min("n").alias("n")).join(entered.select("user_id", F.lit(1).alias("came")), "user_id", "left")
+    counts = first.groupBy("n").agg(F.count(F.lit(1)).alias("new_users"), F.count("came").alias("entered"))
+    found = numbered.join(counts, "n", "left").fillna(0, ["new_users", "entered"]).withColumn("audience", F.col("new_users"))
+    found = running_total(found, ["audience", "entered"], "n")
+    rate = F.when(F.col("audience") > 0, F.col("entered") / F.col("audience"))
+    return found.select("n", "group_id", "k", "new_users", "audience", "entered", rate.alias("entry_rate"))

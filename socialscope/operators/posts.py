@@ -159,3 +159,20 @@ def posting_hour_engagement(state: DataFrame) -> DataFrame:
         F.avg("likes").alias("avg_likes"),
         F.avg(F.when(F.col("views") != -1, F.col("views"))).alias("avg_views"),
     )
+
+
+def post_engagement_velocity(history: DataFrame) -> DataFrame:
+    """Likes and reposts that each wall's posts gained per hour between scans that saw them; losses count as negative."""
+    spans = history.filter("prev_scan_ts IS NOT NULL")
+    seconds = F.timestamp_diff("SECOND", F.col("prev_scan_ts"), F.col("scan_ts"))
+    found = spans.groupBy(*WALL, "post_id").agg(
+        F.count(F.lit(1)).alias("intervals"), F.sum(seconds).alias("seconds"), F.sum("likes_delta").alias("likes"), F.sum("reposts_delta").alias("reposts")
+    )
+    found = found.groupBy(*WALL).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("intervals").alias("intervals"),
+        (F.sum("seconds") / F.lit(3600.0)).alias("hours"),
+        F.sum("likes").alias("likes_gained"),
+        F.sum("reposts").alias("reposts_gained"),
+    )
+    return found.withColumns({f"{c}_per_hour": F.col(f"{c}_gained") / F.col("hours") for c in ("likes", "reposts")})

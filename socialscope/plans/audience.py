@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.operators import audience, groups, ordering, subscriptions
+from socialscope.operators import audience, changes, groups, members, ordering, people, reactions, subscriptions, worklist
 from socialscope.operators.history import state_at
 from socialscope.operators.photos import ntz
 from socialscope.plans import stores
 from socialscope.plans.defaults import SIMILAR_TOP_N, TARGET_GROUP
+from socialscope.plans.membership import monitored_groups
+from socialscope.plans.walls import walls_to_scan
 from socialscope.session import scratch_path
+from socialscope.sources import landed
 from socialscope.sources.ledger import RunLedger
 from socialscope.sources.sinks import literal_rows, publish_versions, read_current
 from socialscope.tables import Tables
@@ -167,7 +170,7 @@ def people_followed_by_seed(
 
 
 def similar_groups(
-    spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, top_n: int = SIMILAR_TOP_N, as_of: Stamp = None
+    spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, top_n: int | None = SIMILAR_TOP_N, as_of: Stamp = None
 ) -> DataFrame:
     """Top ``top_n`` groups by the share of their members in the seed audience."""
     t = Tables(spark, root)
@@ -274,3 +277,44 @@ def multi_hop_extension(
 def subscription_growth_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per group and day, users subscribing and unsubscribing: the user-side growth of each group."""
     return subscriptions.subscription_growth_daily(refresh_subscriptions(spark, root))
+
+
+def backtest_top_n(
+    spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, as_of: str | dt.datetime = "2017-11-01 00:00:00"
+) -> DataFrame:
+    """Audience extension tested on the past: audience size and later entries for every number of similar groups."""
+    t, ts = Tables(spark, root), _ts(as_of)
+    seed = seed_users(spark, root, seed_group, as_of)
+    scored = similar_groups(spark, root, seed_group, None, as_of)
+    log = changes.membership_changes(t.member_pages.filter(F.col("scope_id") == seed_group))
+    entered = log.filter((F.col("action_type") == "enter") & (F.col("action_dt") > ts)).select("user_id").distinct()
+    return audience.backtest_top_n(scored, audience.latest_complete_members(t.member_pages, ts=ts), seed, entered)
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One row per known person: memberships, subscriptions, followers, reactions and messages."""
+    t = Tables(spark, root)
+    return people.user_profiles(
+        changes.membership_changes(t.member_pages),
+        subscriptions.branch_rows(t.subscription_pages, dedupe=False).select("user_id", "is_group"),
+        landed.subscription_entries(t.subscription_pages, dedupe=False),
+        subscriptions_as_of(spark, root),
+        reactions.merge_reactions(t.reaction_pages),
+        t.campaign_sends,
+    )
+
+
+def scan_worklist(spark: SparkSession, root: str, seed_group: int = TARGET_GROUP) -> DataFrame:
+    """Monitored groups, default walls and seed users in the order to crawl them next."""
+    t = Tables(spark, root)
+    complete = members.audit_member_counts(t.member_pages).filter("is_complete")
+    return worklist.scan_worklist(
+        {
+            "members": (monitored_groups(spark, root), complete.select("scope_id", "scan_ts")),
+            "wall": (walls_to_scan(spark, root), landed.post_pages(t.post_pages, dedupe=False).select("scope_id", "scan_ts")),
+            "subscriptions": (
+                seed_users(spark, root, seed_group),
+                landed.subscription_entries(t.subscription_pages, dedupe=False).select(F.col("user_id").alias("scope_id"), "scan_ts"),
+            ),
+        }
+    )

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialscope.operators import campaign, changes, leads
+from socialscope.operators.audience import latest_complete_members
 from socialscope.operators.photos import ntz
-from socialscope.plans.audience import best_group_per_user
+from socialscope.plans.audience import best_group_per_user, similar_groups
 from socialscope.plans.defaults import CAMPAIGN_LIST, SIMILAR_TOP_N, TARGET_GROUP
+from socialscope.session import checkpoint_dir
+from socialscope.sources.sinks import publish_versions, read_current
 from socialscope.tables import Tables
 
 
@@ -119,3 +122,46 @@ def campaign_conversion_timing(
 def campaign_list_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Users on several campaign lists, with the lists and their earliest send."""
     return campaign.campaign_list_overlap(Tables(spark, root).campaign_sends)
+
+
+def audience_coverage(
+    spark: SparkSession, root: str, seed_group: int = TARGET_GROUP, top_n: int = SIMILAR_TOP_N, as_of: str | dt.datetime | None = None
+) -> DataFrame:
+    """For each similar group, the share of its members who were sent a message of any list."""
+    t, ts = Tables(spark, root), None if as_of is None else ntz(as_of)
+    checkpoint_dir(spark)
+    similar = similar_groups(spark, root, seed_group, top_n, as_of).checkpoint()
+    members = latest_complete_members(t.member_pages, F.broadcast(similar.select("group_id")), ts)
+    return campaign.audience_coverage(similar, members, t.campaign_sends)
+
+
+def growth_by_campaign(spark: SparkSession, root: str, group_id: int = TARGET_GROUP) -> DataFrame:
+    """The group's growth by the campaign list whose message came last before each entry, with who stayed."""
+    t = Tables(spark, root)
+    pages = t.member_pages.filter(F.col("scope_id") == group_id)
+    first = changes.complete_member_scans(pages)[2].filter("is_complete").agg(F.min("scan_ts"))
+    return campaign.growth_by_campaign(changes.membership_changes(pages), first, t.campaign_sends)
+
+
+def draw_campaign_lists(
+    spark: SparkSession,
+    root: str,
+    seed_group: int = TARGET_GROUP,
+    top_n: int = SIMILAR_TOP_N,
+    as_of: str | dt.datetime | None = None,
+    send_date: str = "2018-01-02",
+    n: int = 4,
+    d: int = 10,
+    store: str | None = None,
+) -> DataFrame:
+    """The next campaign's mailing lists and control group, from the audience that was never written to.
+
+    With ``store``, both are published there together, as ``lists`` and ``control`` under the date; a rerun publishes the same users.
+    """
+    audience = best_group_per_user(spark, root, seed_group, top_n, as_of)
+    drawn = campaign.draw_campaign_lists(audience, Tables(spark, root).campaign_sends, send_date, n, d)
+    if store is not None:
+        tables = {"lists": drawn.filter("NOT is_control"), "control": drawn.filter("is_control")}
+        publish_versions(spark, tables, path := f"{store}/{send_date}")
+        return read_current(spark, path, "lists").unionByName(read_current(spark, path, "control"))
+    return drawn

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialscope.operators import posts, reactions
+from socialscope.operators import posts, reactions, rings
 from socialscope.plans import stores
 from socialscope.sources.sinks import literal_rows
 from socialscope.tables import Tables
@@ -68,6 +68,11 @@ def post_counter_history(spark: SparkSession, root: str) -> DataFrame:
     return posts.post_counter_history(Tables(spark, root).post_pages)
 
 
+def post_engagement_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Likes and reposts gained per hour of post age between scans, per wall."""
+    return posts.post_engagement_velocity(post_counter_history(spark, root))
+
+
 def wall_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per wall and posting day engagement sums of the merged posts."""
     return posts.wall_engagement_daily(upsert_posts(spark, root))
@@ -126,3 +131,8 @@ def unfinished_reaction_scans(spark: SparkSession, root: str) -> DataFrame:
 def reactor_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per actor: posts liked, posts reposted and walls reached."""
     return reactions.reactor_activity(distinct_reactions(spark, root))
+
+
+def coordinated_reactors(spark: SparkSession, root: str, min_posts: int = 5, t: float = 0.5) -> DataFrame:
+    """Accounts that like largely the same posts as others, by ring: suspected fake audience."""
+    return rings.coordinated_reactors(distinct_reactions(spark, root), min_posts, t)
