@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialscope.operators import posts, reactions
+from socialscope.operators.groups import group_states, normalize_groups
 from socialscope.operators.history import contents_at, merged_changes
 from socialscope.operators.members import SCAN
 from socialscope.operators.subscriptions import KIND, branch_rows
@@ -29,6 +30,9 @@ SUBSCRIPTION_TABLES = {
     "changes": "user_id bigint, is_group int, subscribed_on bigint, action_type string, action_dt timestamp_ntz",
     "scans": "user_id bigint, is_group int, scan_ts timestamp_ntz",
 }
+GROUP_TABLES = {
+    "states": "group_id bigint, scan_ts timestamp_ntz, name string, screen_name string, members_count bigint, is_banned boolean"
+}
 WALL_TABLES = {
     "posts": "source_id bigint, is_posted_by_user int, post_id bigint, comments bigint, likes bigint, reposts bigint, views bigint, "
     "repost_from_source_id_signed bigint, repost_from_post_id bigint, posted_dt_precise timestamp_ntz, last_scan_ts timestamp_ntz, last_offset bigint",
@@ -49,6 +53,11 @@ def subscription_store(spark: SparkSession, path: str) -> PartedStore:
     return PartedStore(spark, path, SUBSCRIPTION_TABLES)
 
 
+def group_store(spark: SparkSession, path: str) -> PartedStore:
+    """``states``: each group's attributes at each of its scans."""
+    return PartedStore(spark, path, GROUP_TABLES)
+
+
 def wall_store(spark: SparkSession, path: str) -> PartedStore:
     """``posts``, ``reactions``, each post's latest ``reaction_scans`` and the ``pages`` read so far."""
     return PartedStore(spark, path, WALL_TABLES)
@@ -153,6 +162,15 @@ def merge_subscription_pages(raw: DataFrame, store: PartedStore, cohort: DataFra
     store.publish({"subscriptions": current, "changes": changes, "scans": scans}, parts)
 
 
+def merge_group_pages(raw: DataFrame, store: PartedStore) -> None:
+    """Merge landed group info into the store."""
+    checkpoint_dir(raw.sparkSession)
+    fresh = group_states(normalize_groups(raw, dedupe=False)).checkpoint()
+    parts = store.parts_of(fresh.select("group_id"))
+    if parts:
+        store.publish({"states": group_states(store.read("states", parts).unionByName(fresh))}, parts)
+
+
 def merge_wall_pages(post_raw: DataFrame, reaction_raw: DataFrame, store: PartedStore, days: int = 10) -> None:
     """Merge landed posts and reactions into the store; only pages it has not read yet are parsed."""
     checkpoint_dir(post_raw.sparkSession)
