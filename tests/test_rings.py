@@ -2,6 +2,7 @@
 
 import random
 
+from socialscope.operators import rings
 from socialscope.operators.rings import coordinated_reactors
 
 
@@ -43,3 +44,14 @@ def test_no_rings(spark):
     assert coordinated_reactors(spark.createDataFrame([], columns)).count() == 0
     alone = spark.createDataFrame(rows({5: set(range(9)), 6: set(range(20, 29))}), columns)
     assert coordinated_reactors(alone).count() == 0
+
+
+def test_only_sets_that_can_be_similar_are_compared(spark, monkeypatch):
+    # Made up: all like post 0, every other post has two likes by users with nothing else in common.
+    liked = [(user, [0, *(1 + min(user, other) * 60 + max(user, other) for other in range(60) if other != user)]) for user in range(60)]
+    twins = [(100, [9000, 9001, 9002, 9003, 9004]), (101, [9000, 9001, 9002, 9003, 9005])]
+    sets = spark.createDataFrame(liked + twins, "id long, posts array<long>")
+    seen, real = [], rings.candidates
+    monkeypatch.setattr(rings, "candidates", lambda *args: seen.append(real(*args)) or seen[0])
+    assert [tuple(pair) for pair in rings.similar_sets(sets, 0.5, 5).collect()] == [(100, 101)]
+    assert seen[0].count() < 60  # of 1,770 that share a rare post
