@@ -35,9 +35,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A file stream over a landed table: a folder of Parquet files, or a single Parquet file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A file stream over a landed table: a folder of Parquet files, or a single Parquet file.
+
+    All files that have landed since the last run make one batch. Each batch rewrites the stored scopes it touches,
+    so a backlog cut into many batches would cost its number of files times the size of the store.
+    """
+    reader = spark.readStream.schema(schema)
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -72,7 +76,7 @@ class ScopedRecompute:
 
 
 def run_available(stream: DataFrame, handler: ScopedRecompute, checkpoint: str) -> None:
-    """Processes everything landed so far, batch by batch, then stops."""
+    """Processes everything landed so far, then stops."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)

@@ -118,3 +118,17 @@ def test_wall_stream_equals_batch(spark, landing):
         result = streams.stream_wall_refresh(spark, dest, store)
     same(result, walls.refresh_walls(spark, src))
     same(stores.stored_reactions(stores.wall_store(spark, store)), walls.refresh_wall_reactions(spark, src))
+
+
+def landed_in_three_files(spark, landing, *tables):
+    src, dest = landing
+    for table in tables:
+        for chunk in split_by_arrival(spark, src, table, dest, 3):
+            land(chunk, table, dest)
+    return dest, tempfile.mkdtemp(prefix="store-")
+
+
+def test_membership_backlog_is_merged_at_once(spark, landing):
+    dest, store = landed_in_three_files(spark, landing, "member_pages")
+    same(streams.stream_membership_changes(spark, dest, store), expected_stream_changes(spark, dest))
+    assert stores.member_store(spark, store).version() == 1
