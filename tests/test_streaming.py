@@ -132,3 +132,9 @@ def test_membership_backlog_is_merged_at_once(spark, landing):
     dest, store = landed_in_three_files(spark, landing, "member_pages")
     same(streams.stream_membership_changes(spark, dest, store), expected_stream_changes(spark, dest))
     assert stores.member_store(spark, store).version() == 1
+
+
+def test_wall_backlog_is_merged_at_once(spark, landing):
+    dest, store = landed_in_three_files(spark, landing, "post_pages", "reaction_pages")
+    same(streams.stream_wall_refresh(spark, dest, store), walls.refresh_walls(spark, dest))
+    assert stores.wall_store(spark, store).version() == 1
