@@ -138,3 +138,9 @@ def test_wall_backlog_is_merged_at_once(spark, landing):
     dest, store = landed_in_three_files(spark, landing, "post_pages", "reaction_pages")
     same(streams.stream_wall_refresh(spark, dest, store), walls.refresh_walls(spark, dest))
     assert stores.wall_store(spark, store).version() == 1
+
+
+def test_entry_backlog_is_merged_at_once(spark, landing):
+    dest, store = landed_in_three_files(spark, landing, "member_pages")
+    same(streams.stream_campaign_entries(spark, dest, store=store), campaign.campaign_entries(spark, dest))
+    assert stores.member_store(spark, store).version() == 1
