@@ -144,3 +144,10 @@ def test_entry_backlog_is_merged_at_once(spark, landing):
     dest, store = landed_in_three_files(spark, landing, "member_pages")
     same(streams.stream_campaign_entries(spark, dest, store=store), campaign.campaign_entries(spark, dest))
     assert stores.member_store(spark, store).version() == 1
+
+
+def test_audit_backlog_is_judged_at_once(spark, landing):
+    dest, store = landed_in_three_files(spark, landing, "member_pages")
+    found = streams.stream_scan_audits(spark, dest, store)
+    same(found, members.audit_member_counts(spark.read.parquet(f"{dest}/member_pages.parquet")))
+    assert [name for name in os.listdir(f"{store}/audit") if name.startswith("batch=")] == ["batch=0"]
