@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialscope.session import checkpoint_dir
+
 
 def campaign_outcomes(audience: DataFrame, sends: DataFrame, list_name: str, entries: DataFrame) -> DataFrame:
     """The audience with ``sent`` (on the list), ``on_lists`` (on any) and ``has_entered``.
@@ -41,7 +43,9 @@ def score_leads(outcomes: DataFrame) -> DataFrame:
     It is learned from the sent users without a penalty, so the mean score over them is the share that entered.
     Without sent users there is nothing to learn from, and scores are null.
     """
+    checkpoint_dir(outcomes.sparkSession)
     rows = outcomes.select("user_id", "sent", F.when(F.col("sent"), F.col("has_entered")).alias("entered"), "best_k", "sum_k")
+    rows = rows.checkpoint()  # learning and scoring both read them
     known = rows.filter("sent").withColumn("label", F.col("entered").cast("double"))
     if known.isEmpty():
         return rows.select("user_id", "sent", "entered", F.lit(None).cast("double").alias("score"))

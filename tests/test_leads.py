@@ -30,3 +30,11 @@ def test_one_outcome_or_nothing_sent(spark):
     assert min(r.score for r in leads.score_leads(outcomes(spark, rows)).collect()) > 0.98
     unsent = [(*row[:3], False, row[4]) for row in rows]
     assert {r.score for r in leads.score_leads(outcomes(spark, unsent)).collect()} == {None}
+
+
+def test_the_audience_is_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = [(i, i % 7 / 9, i % 5 / 5, i % 3 > 0, i % 2 > 0) for i in range(90)]
+    counted = spark.sparkContext.parallelize(rows).map(lambda row: seen.add(1) or row)
+    assert leads.score_leads(outcomes(spark, counted)).count() == 90
+    assert seen.value == 90
