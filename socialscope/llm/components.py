@@ -13,6 +13,12 @@ def _least(edges: DataFrame) -> DataFrame:
     return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each u has one v alone, which is no u itself."""
+    ends = edges.select("u", F.lit(1).alias("n"), F.lit(False).alias("inner")).union(edges.select("v", F.lit(0), F.lit(True)))
+    return ends.groupBy("u").agg(F.sum("n").alias("n"), F.max("inner").alias("inner")).where("n > 1 OR (n = 1 AND inner)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id, as (id, component).
 
@@ -21,13 +27,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    edges, state = stored(edges), None
-    while True:
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    edges = stored(edges)
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u"))
-        large = _least(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        large = _least(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
         small = _least(large)
         edges = stored(small.select("u", F.col("m").alias("v")).union(small.where("v > m").select("v", "m")).distinct())
-        state = now
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))

@@ -8,8 +8,8 @@ their band also give signatures for the band below, so that neighbours across a
 
 Of documents with equal sets only the first takes part; the others are linked to it. Documents that share a
 signature are compared with the first one that has it. Those that this leaves outside its group are then
-compared with all others of the signature, in blocks of bounded size, unless sketches of the sets already
-rule them out. No pair is compared twice.
+compared with all others that share a signature with that first one, in blocks of bounded size, unless sketches
+of the sets already rule them out. No pair is compared twice.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ FIRST_BAND = 64
 SKETCH_WORDS = 8
 #: How many times finer the sketches are that decide which documents of one signature are compared.
 FINER = 4
-#: With how many documents of other groups one is compared first; four times as many in each further round.
-FIRST_PARTNERS = 64
+#: With one document of how many other groups one is compared first; each further round takes MORE times as many of both.
+FIRST_GROUPS, MORE = 4, 64
 #: Pairs that a task holds before it drops all but each document's nearest.
 KEPT_PAIRS = 1_000_000
 #: Rows of one signature that meet in one block.
@@ -196,10 +196,24 @@ def places(sorted_values: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
 
 
-def nearest(found: np.ndarray, most: int) -> np.ndarray:
-    """Of rows (from, to, distance), the ``most`` with the least distance for each ``from``, nearest first."""
-    found = found[np.lexsort((found[:, 1], found[:, 2], found[:, 0]))]
-    return found[places(found[:, 0]) < most]
+def nearest(found: np.ndarray, most: int, each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows (from, to, distance, group of to), the ``each`` nearest in each of the ``most`` nearest groups of every ``from``.
+
+    Also tells what this leaves out for each row kept: nothing (0), more rows of the same group (1) or other groups (2).
+    """
+    if not len(found):
+        return found, np.empty(0, np.int64)
+    found = found[np.lexsort((found[:, 1], found[:, 2], found[:, 3], found[:, 0]))]
+    first = np.flatnonzero(np.r_[True, (found[1:, [0, 3]] != found[:-1, [0, 3]]).any(1)])
+    size = np.diff(np.r_[first, len(found)])
+    place = np.arange(len(found)) - np.repeat(first, size)
+    start, distance = found[first, 0], found[first, 2]
+    order, rank = np.lexsort((distance, start)), np.empty(len(first), np.int64)
+    rank[order] = places(start[order])
+    groups = np.searchsorted(start, start, "right") - np.searchsorted(start, start)
+    cut = np.where(groups > most, 2, size > each)
+    keep = (place < each) & (np.repeat(rank, size) < most)
+    return found[keep], np.repeat(cut, size)[keep]
 
 
 def in_blocks(rows: DataFrame, block: int) -> DataFrame:
@@ -222,10 +236,11 @@ def in_blocks(rows: DataFrame, block: int) -> DataFrame:
     return dealt.select(F.xxhash64("signature", "cell.i", "cell.j").alias("cell"), "id", "component", seeks.alias("seeks"), sought.alias("sought"))
 
 
-def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> DataFrame:
+def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int, each: int) -> DataFrame:
     """Pairs of one cell but different groups that the sketches don't rule out.
 
-    Each row that seeks gives pairs with the ``most`` nearest rows sought; ``cut`` tells whether it had more.
+    Each row that seeks gives pairs with the ``each`` nearest rows sought in each of the ``most`` nearest groups;
+    ``cut`` tells what it had besides, as :func:`nearest` does.
     """
     part, whole = similar
 
@@ -233,11 +248,12 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> Dat
         def pairs(table: pa.Table) -> pa.RecordBatch:
             column = lambda name: table.column(name).to_numpy()
             cell, group, n, sought = map(column, ("cell", "component", "n", "sought"))
+            number = np.unique(group, return_inverse=True)[1]
             sketches = pa.concat_arrays(table.column("sketch").chunks)
             seekers = np.flatnonzero(column("seeks"))
             start = np.searchsorted(cell, cell[seekers])
             count = np.searchsorted(cell, cell[seekers], "right") - start
-            found, waiting = [np.empty((0, 3), np.int64)], 0
+            found, waiting = [np.empty((0, 4), np.int64)], 0
             for own in np.split(np.arange(len(seekers)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS_AT_ONCE)) + 1):
                 a = np.repeat(seekers[own], count[own])
                 b = np.arange(len(a)) + np.repeat(start[own] - np.cumsum(count[own]) + count[own], count[own])
@@ -245,15 +261,14 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> Dat
                 a, b = a[good], b[good]
                 apart = least_apart(sketches, a, b)
                 good = apart * (whole + part) <= (n[a] + n[b]) * (whole - part)
-                found.append(np.c_[a, b, apart][good])
+                found.append(np.c_[a, b, apart, number[b]][good])
                 waiting += len(found[-1])
                 if waiting > KEPT_PAIRS:
-                    found, waiting = [nearest(np.concatenate(found), most + 1)], 0
-            best = nearest(np.concatenate(found), most + 1)
-            cut = np.bincount(best[:, 0], minlength=len(cell))[best[:, 0]] > most
-            rows = np.unique(np.c_[best[:, :2].min(1), best[:, :2].max(1), cut][places(best[:, 0]) < most], axis=0)
+                    found, waiting = [nearest(np.concatenate(found), most + 1, each + 1)[0]], 0
+            best, cut = nearest(np.concatenate(found), most, each)
+            rows = np.unique(np.c_[best[:, :2].min(1), best[:, :2].max(1), cut], axis=0)
             ids = table.column("id").combine_chunks()
-            return pa.RecordBatch.from_arrays([ids.take(pa.array(rows[:, 0])), ids.take(pa.array(rows[:, 1])), pa.array(rows[:, 2] > 0)], ["a", "b", "cut"])
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(rows[:, 0])), ids.take(pa.array(rows[:, 1])), pa.array(rows[:, 2])], ["a", "b", "cut"])
 
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
@@ -270,7 +285,7 @@ def cross_pairs(meetings: DataFrame, similar: tuple[int, int], most: int) -> Dat
 
     kind = meetings.schema["id"].dataType.simpleString()
     rows = meetings.repartition("cell").sortWithinPartitions("cell", "id").select("cell", "id", "component", "n", "sketch", "seeks", "sought")
-    return rows.mapInArrow(compare, f"a {kind}, b {kind}, cut boolean")
+    return rows.mapInArrow(compare, f"a {kind}, b {kind}, cut long")
 
 
 def near_duplicates(docs: DataFrame, similar: tuple[int, int] = SIMILAR, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -284,31 +299,31 @@ def near_duplicates(docs: DataFrame, similar: tuple[int, int] = SIMILAR, key: st
     copies = stored(sets.select("id", "digest", "n").join(first, ["digest", "n"]).where("id > first").select("id", "first", "digest"))
     distinct = sets.select("id", "digest", "signatures").join(copies, ["id", "digest"], "left_anti")
     bucket = Window.partitionBy("signature")
-    shared = distinct.select("id", F.explode("signatures").alias("signature")).withColumns({"first": F.min("id").over(bucket), "last": F.max("id").over(bucket)})
-    # Near copies share many signatures. Those with the same documents count as one, named for these documents.
-    members = F.xxhash64(F.bit_xor(F.xxhash64("id")).over(bucket), F.count("id").over(bucket), "first")
-    shared = stored(shared.where("first < last").select("id", members.alias("signature"), "first").distinct())
+    shared = distinct.select("id", F.explode("signatures").alias("signature")).select("id", F.min("id").over(bucket).alias("first"))
     tried = stored(shared.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    # Near copies share many signatures. Those with the same first document count as one, named for it.
+    shared = tried.select(F.col("a").alias("id"), F.col("b").alias("signature")).union(tried.select("b", "b").distinct())
     found = stored(links(tried, sets, docs, similar, key, text).union(copies.select("id", "first")))
-    groups, most = components(found), FIRST_PARTNERS
+    groups, most, each = components(found), FIRST_GROUPS, 1
 
-    # Documents outside the group of their signature's first one may link to others there. The nearest are compared
-    # first. What links is one group from then on, so many near copies never meet in all pairs.
+    # Documents outside the group of their signature's first one may link to others there. One link joins a document to
+    # a whole group, so it is first compared with the nearest of each group alone, and with more only if these don't link.
     own = lambda name: F.coalesce(name, F.col("id"))
     while True:
         grouped = shared.join(groups, "id", "left").withColumn("component", own("component"))
         outside = F.col("component") != F.min_by("component", "id").over(bucket)
         meetings = in_blocks(grouped.withColumn("outside", outside), BLOCK).join(sets.select("id", "n", F.col("fine_sketch").alias("sketch")), "id")
-        near = stored(cross_pairs(meetings, similar, most).groupBy("a", "b").agg(F.max("cut").alias("cut")))
+        near = stored(cross_pairs(meetings, similar, most, each).groupBy("a", "b").agg(F.max("cut").alias("cut")))
         if near.isEmpty():
             break
         more = stored(near.select("a", "b").join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
         new = stored(links(more, sets, docs, similar, key, text))
         if not new.isEmpty():
-            found = found.union(new)
-            groups = components(found)
-        if near.where("cut").isEmpty():
+            groups = components(groups.union(new))
+        side = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
+        left = near.where("cut > 0").join(side("a"), "a", "left").join(side("b"), "b", "left")
+        if left.where("cut = 2 OR coalesce(a_component, a) != coalesce(b_component, b)").isEmpty():
             break
         tried = tried.union(more)
-        most *= 4
+        most, each = MORE * most, MORE * each
     return sets.join(groups, "id", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own("component").alias("component_id"))

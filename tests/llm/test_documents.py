@@ -66,6 +66,24 @@ def test_many_near_copies_meet_in_few_pairs(spark, monkeypatch, block):
     assert sum(made) < 20 * len(texts)
 
 
+def test_pairs_are_not_repeated_for_each_shared_signature(spark, monkeypatch):
+    """Two groups of long texts that differ just too much to link, so that each pair across must be compared, once."""
+    base = words(random.Random(11), 400).split()
+    starts = [base[:57], [f"new{i}" for i in range(57)]]
+    texts = [" ".join([*start, *base[57:], f"w{i}{start[0]}"]) for start in starts for i in range(40)]
+    made, plain = [], shingle_join.cross_pairs
+
+    def counted(*args):
+        pairs = plain(*args).cache()
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(shingle_join, "cross_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in shingle_join.near_duplicates(docs).orderBy("doc_id").collect()] == [0] * 40 + [40] * 40
+    assert 40 * 40 * 0.5 < sum(made) < 40 * 40 * 2
+
+
 def docs_n():
     """A column whose name the operators use themselves."""
     from pyspark.sql import functions as F
