@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialscope.llm.batches import slices, texts_of
-from socialscope.llm.pair_merging import SLICE_BYTES, codec
+from socialscope.llm.pair_merging import SLICE_BYTES, unit_codec
 from socialscope.llm.storage import stored
 
 #: Sequence ids hold the partition in their upper half; merged leftovers use this one.
@@ -79,7 +79,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, most_open: int = 1
         docs_kind = pa.null()
         for part in slices(batches, SLICE_BYTES):
             docs_kind = part.column(0).type
-            ids, cuts = codec(tokenizer).encode(texts_of(part))
+            ids, cuts = unit_codec(tokenizer).encode(texts_of(part))
             done: list[tuple] = []
             for name, a, b in zip(part.column(0).to_pylist(), cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
                 document = name, np.append(ids[a:b], np.uint32(end_id)).astype("<u4")

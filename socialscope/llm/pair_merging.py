@@ -12,17 +12,19 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from socialscope.llm.batches import slices, texts_of
 from socialscope.llm.splitting import split_units
-from socialscope.llm.vocabulary import Vocabulary, load_vocabulary
+from socialscope.llm.vocabulary import Vocabulary, load_vocabulary, printable_bytes
 
 #: Encoded units that a worker keeps before it starts anew.
-MAX_UNITS = 250_000
+MAX_UNITS = 500_000
 #: Text in one slice: larger slices share more of the work for each rank.
 SLICE_BYTES = 3_000_000
 _GONE = -1
@@ -101,12 +103,26 @@ class PairIndex:
         return [ids[s:e] for s, e in zip(cuts, cuts[1:])]
 
 
+class UnitModel:
+    """The tokenizers library's own BPE model, applied to one unit at a time: less work where only the ids are wanted."""
+
+    def __init__(self, path: str) -> None:
+        self.model = Tokenizer.from_file(path).model
+        self.shown = {byte: character for character, byte in printable_bytes().items()}
+
+    def encode(self, units: list[bytes]) -> list[bytes]:
+        """Each unit's ids as little-endian 32-bit numbers."""
+        tokens = (self.model.tokenize(unit.decode("latin-1").translate(self.shown)) for unit in units)
+        ids = [[t.id for t in found] for found in tokens]
+        return [pack(f"<{len(one)}I", *one) for one in ids]
+
+
 class Codec:
     """Encodes texts to ids and decodes ids to texts, keeping the units that it has seen."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, index: PairIndex | UnitModel | None = None) -> None:
         vocabulary = load_vocabulary(path)
-        self.index = PairIndex(vocabulary)
+        self.index = index or PairIndex(vocabulary)
         self.special = {t.encode(): np.array([i], "<u4").tobytes() for t, i in vocabulary.special.items()}
         self.names = list(vocabulary.special)
         self.units = dict(self.special)
@@ -135,6 +151,12 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+@lru_cache(1)
+def unit_codec(path: str) -> Codec:
+    """A codec that leaves merging to the tokenizers library."""
+    return Codec(path, UnitModel(path))
+
+
 def encoded(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The token ids of every whole text, as an array column. A null or empty text has no ids."""
 

@@ -34,6 +34,12 @@ def test_counts_and_ids_equal_the_library(path, texts):
     assert [pair_merging.codec(path).decode(w) for w in want] == texts
 
 
+def test_the_unit_codec_gives_the_same_ids(path, texts):
+    every = [*texts, "".join(map(chr, range(0x250))), "\u00ad\u3000 \U0001f600x"]
+    found, want = pair_merging.unit_codec(path).encode(every), pair_merging.codec(path).encode(every)
+    assert found[0].tolist() == want[0].tolist() and found[1].tolist() == want[1].tolist()
+
+
 def test_packing_places_each_token_once(spark, path, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts[:300])] + [(None, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
