@@ -7,12 +7,12 @@ positions at once; the pairs that a merge creates are added to the lists of thei
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from socialscope.llm.batches import slices, texts_of
-from socialscope.llm.splitting import split_units
+from socialscope.llm.splitting import distinct_units
 from socialscope.llm.vocabulary import Vocabulary, load_vocabulary, printable_bytes
 
 #: Encoded units that a worker keeps before it starts anew.
@@ -108,13 +108,20 @@ class UnitModel:
 
     def __init__(self, path: str) -> None:
         self.model = Tokenizer.from_file(path).model
-        self.shown = {byte: character for character, byte in printable_bytes().items()}
+        self.shown = np.empty(256, "<u4")
+        for character, byte in printable_bytes().items():
+            self.shown[byte] = ord(character)
 
     def encode(self, units: list[bytes]) -> list[bytes]:
         """Each unit's ids as little-endian 32-bit numbers."""
-        tokens = (self.model.tokenize(unit.decode("latin-1").translate(self.shown)) for unit in units)
-        ids = [[t.id for t in found] for found in tokens]
-        return [pack(f"<{len(one)}I", *one) for one in ids]
+        shown = self.shown[np.frombuffer(b"".join(units), np.uint8)].tobytes().decode("utf-32-le")
+        ends = np.cumsum(np.fromiter(map(len, units), np.int64, len(units))).tolist()
+        ids, cuts = array("I"), [0]
+        for begin, end in zip([0, *ends], ends):
+            ids.extend([token.id for token in self.model.tokenize(shown[begin:end])])
+            cuts.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        return [data[b:e] for b, e in zip(cuts, cuts[1:])]
 
 
 class Codec:
@@ -132,14 +139,17 @@ class Codec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and where each text's begin and end."""
-        units, per_text = split_units(texts, self.names)
+        units, places, per_text = distinct_units(texts, self.names)
         if len(self.units) > MAX_UNITS:
             self.units = dict(self.special)
-        if new := list(set(units).difference(self.units)):
+        if new := [unit for unit in units if unit not in self.units]:
             self.units.update(zip(new, self.index.encode(new), strict=True))
         parts = list(map(self.units.__getitem__, units))
-        total = np.r_[0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)]
-        return np.frombuffer(b"".join(parts), "<u4"), total[np.r_[0, np.cumsum(per_text)]]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        size, begin = sizes[places], (np.cumsum(sizes) - sizes)[places]
+        total = np.r_[0, np.cumsum(size)]
+        ids = np.frombuffer(b"".join(parts), "<u4")[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
+        return ids, total[np.r_[0, np.cumsum(per_text)]]
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that form no character become U+FFFD."""

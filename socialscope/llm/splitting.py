@@ -14,6 +14,7 @@ import json
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Regex, pre_tokenizers
 
 #: Character classes. LETTER to ELL are letters; the named ones occur in contractions ('s 't 'm 'd 're 've 'll).
@@ -102,8 +103,8 @@ def special_tokens(path: str) -> dict[str, int]:
         return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
 
 
-def split_units(texts: list[str], special: list[str]) -> tuple[list[bytes], np.ndarray]:
-    """All units of all texts in UTF-8, and how many each text has. A special string is one unit."""
+def unit_offsets(texts: list[str], special: list[str]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in UTF-8, where its units begin and end, which are no mere separators, and how many each text has."""
     joined = "\0".join([*texts, ""])
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     classes = character_classes()[points]
@@ -119,11 +120,27 @@ def split_units(texts: list[str], special: list[str]) -> tuple[list[bytes], np.n
     starts = unit_starts(classes)
     starts[inner] = False
     at = np.flatnonzero(starts)
-    width = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
-    offsets = (np.cumsum(width) - width)[at]
-    real = np.ones(len(at), bool)
-    real[np.searchsorted(at, ends)] = False
     data = joined.encode()
-    begin, end = offsets.tolist(), [*offsets[1:].tolist(), len(data)]
-    units = [data[b:e] for b, e, r in zip(begin, end, real.tolist(), strict=True) if r]
-    return units, np.diff(np.searchsorted(at, ends) - np.arange(len(ends)), prepend=0)
+    offsets = at
+    if len(data) > len(points):
+        # In UTF-8 every byte but those of the form 10xxxxxx begins a character.
+        offsets = np.flatnonzero(np.frombuffer(data, np.int8) >= -64)[at]
+    last = np.searchsorted(at, ends)
+    real = np.ones(len(at), bool)
+    real[last] = False
+    return data, np.append(offsets, len(data)), real, np.diff(last - np.arange(len(ends)), prepend=0)
+
+
+def split_units(texts: list[str], special: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """All units of all texts in UTF-8, and how many each text has. A special string is one unit."""
+    data, offsets, real, per_text = unit_offsets(texts, special)
+    places = offsets.tolist()
+    return [data[b:e] for b, e, r in zip(places, places[1:], real.tolist()) if r], per_text
+
+
+def distinct_units(texts: list[str], special: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct units of all texts, the place of each text's units among them, and how many each text has."""
+    data, offsets, real, per_text = unit_offsets(texts, special)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    units = pa.Array.from_buffers(pa.large_binary(), len(real), buffers).dictionary_encode()
+    return units.dictionary.to_numpy(zero_copy_only=False).tolist(), units.indices.to_numpy()[real], per_text

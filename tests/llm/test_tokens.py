@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from socialscope.llm import packing, pair_merging, token_counts
+from socialscope.llm import packing, pair_merging, splitting, token_counts
 
 PIECES = ["a", "aa", "the", "ing", " ", "  ", "\n", "é", "中", "'s", "'ll", "0", "==", "--", "ab", "tion", "<|endoftext|>"]
 
@@ -40,6 +40,14 @@ def test_the_unit_codec_gives_the_same_ids(path, texts):
     assert found[0].tolist() == want[0].tolist() and found[1].tolist() == want[1].tolist()
 
 
+def test_repeated_units_are_looked_up_once(texts):
+    every = [*texts, "a\0b \u4e2d\0", "\U0001f600 x"]
+    units, places, per_text = splitting.distinct_units(every, ["<|endoftext|>"])
+    want, counts = splitting.split_units(every, ["<|endoftext|>"])
+    assert [units[p] for p in places] == want and per_text.tolist() == counts.tolist()
+    assert len(units) == len(set(units)) < len(want) / 10
+
+
 def test_packing_places_each_token_once(spark, path, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts[:300])] + [(None, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
