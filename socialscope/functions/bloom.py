@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: 64-bit words of the bit map, whatever the number of keys.
-WORDS = 1 << 16
+#: 64-bit words of the bit map; only words with a set bit take up memory.
+WORDS = 1 << 20
 
 
 def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -16,9 +16,6 @@ def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     shuffles them as it would have done without the map.
     """
     place = F.pmod(F.xxhash64(*keys.columns), F.lit(WORDS * 64))
-    word, bit = F.shiftright(place, 6).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    words = ["0"] * WORDS
-    for row in keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect():
-        words[row.word] = str(row.bits)
-    table = F.split(F.lit(" ".join(words)), " ").cast("array<bigint>")
-    return rows.filter(F.get(table, word).bitwiseAND(bit) != 0)
+    word, bit = F.shiftright(place, 6).alias("sieve_word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = keys.groupBy(word).agg(F.bit_or(bit).alias("sieve_bits"))
+    return rows.withColumn("sieve_word", word).join(F.broadcast(words), "sieve_word").filter(F.col("sieve_bits").bitwiseAND(bit) != 0).select(*rows.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialscope.functions.bloom import sifted
+from socialscope.session import checkpoint_dir
 
 COHORT = ["group_id", "entered_at"]
 
@@ -38,13 +39,16 @@ def engaged_outsiders(reactions: DataFrame, presences: DataFrame, scans: DataFra
     ``reactions`` are merged ones, ``presences`` say who was in which scan (``group_id, scan_ts, user_id``), and
     ``scans`` are the complete ones. Only the presences of users who react are shuffled to them.
     """
+    checkpoint_dir(reactions.sparkSession)
     known = scans.groupBy("group_id").agg(F.max("scan_ts").alias("latest"))
     standing = reactions.filter("NOT removed AND is_actor_a_user = 1 AND is_target_a_user = 0")
-    posts = lambda is_like: F.count_distinct(F.when(F.col("is_like") == is_like, F.col("target_post_id")))
+    # A merged reaction is one row, so posts need no distinct count, which would shuffle every reaction twice more.
+    posts = lambda is_like: F.count(F.when(F.col("is_like") == is_like, F.col("target_post_id")))
     active = (
         standing.groupBy(F.col("target_id").alias("group_id"), F.col("actor_id").alias("user_id"))
         .agg(posts(1).alias("posts_liked"), posts(0).alias("posts_reposted"), F.max("last_seen").alias("last_seen"))
         .join(known, "group_id")
+        .checkpoint()
     )
     seen = sifted(presences, active.select("group_id", "user_id")).join(scans, ["group_id", "scan_ts"], "left_semi")
     last = seen.groupBy("group_id", "user_id").agg(F.max("scan_ts").alias("last_in"))

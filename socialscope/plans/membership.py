@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialscope.functions.bloom import sifted
 from socialscope.operators import changes, members, ordering, overlap, reactions, retention, revisions
 from socialscope.operators.groups import member_count_reconciliation as reconcile
 from socialscope.operators.groups import normalize_groups
 from socialscope.operators.photos import ntz
 from socialscope.plans import stores
+from socialscope.session import checkpoint_dir
 from socialscope.sources.sinks import literal_rows, replace_partition
 from socialscope.tables import Tables
 
@@ -114,10 +116,11 @@ def entry_retention(spark: SparkSession, root: str) -> DataFrame:
 def engaged_outsiders(spark: SparkSession, root: str) -> DataFrame:
     """Users who like or repost a group's posts without being members, as people to invite."""
     t = Tables(spark, root)
-    # Only groups with reactions on their walls matter, so other groups' pages are not parsed.
+    checkpoint_dir(spark)
+    # Only groups with reactions on their walls matter, so other groups' pages are not parsed. No page is shuffled for this.
     walls = t.reaction_pages.filter("scope_id < 0").select((-F.col("scope_id")).alias("scope_id")).distinct()
-    _, presences, audit = changes.complete_member_scans(t.member_pages.join(walls, "scope_id", "left_semi"))
-    scans = audit.filter("is_complete").select(F.col("scope_id").alias("group_id"), "scan_ts")
+    _, presences, audit = changes.complete_member_scans(sifted(t.member_pages, walls))
+    scans = audit.filter("is_complete").select(F.col("scope_id").alias("group_id"), "scan_ts").checkpoint()
     return retention.engaged_outsiders(
         reactions.merge_reactions(t.reaction_pages), presences.withColumnRenamed("scope_id", "group_id"), scans
     )

@@ -35,3 +35,28 @@ def test_a_late_scan_takes_changes_back_and_restores_them(spark):
     assert sorted(found, key=str) == sorted(
         [(1, "enter", 1, 1, None), (2, "enter", 1, 1, None), (2, "exit", 9, 9, 12), (2, "exit", 5, 12, 14), (2, "exit", 9, 14, None)], key=str
     )
+
+
+def test_outsiders_are_found_without_shuffling_pages(spark, tmp_path, monkeypatch):
+    """Pages and reactions made up for the test: of three who like a post, one is a member and one was."""
+    day = lambda n: dt.datetime(2020, 1, n)
+    members = [(7, day(n), day(n), 0, f'{{"users":{users},"count":{len(users)}}}') for n, users in ((1, [1, 2]), (2, [1]))]
+    liked = '[{"post_id":5,"offset":0,"count":3,"items":[1,2,3]},{"post_id":6,"offset":0,"count":1,"items":[3]}]'
+    columns = "scope_id long, scan_ts timestamp_ntz, landed_at timestamp_ntz, offset long, payload string"
+    spark.createDataFrame([*members, (8, *members[0][1:])], columns).write.parquet(f"{tmp_path}/member_pages.parquet")
+    reactions = [(-7, day(n), day(n), 0, liked, "likes") for n in (1, 2)]
+    spark.createDataFrame(reactions, columns + ", variant string").write.parquet(f"{tmp_path}/reaction_pages.parquet")
+    audited, plans = changes.complete_member_scans, []
+
+    def noted(raw):
+        plans.append(raw._jdf.queryExecution().executedPlan().toString())
+        return audited(raw)
+
+    monkeypatch.setattr(changes, "complete_member_scans", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        found = membership.engaged_outsiders(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, found)) == [(7, 2, 1, 0, day(2), True), (7, 3, 2, 0, day(2), False)]
+    assert "SortMergeJoin" not in plans[0]
