@@ -52,21 +52,28 @@ def unbroken(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def membership_log_revisions(raw: DataFrame) -> DataFrame:
-    """Every change that the log has ever held, once for each unbroken run of days on which it did."""
-    pages = valid_member_pages(raw, dedupe=False).withColumn("day", F.to_date("landed_at"))
+    """Every change that the log has ever held, once for each unbroken run of days on which it did.
+
+    A user's scans of a group are one row, which meets the group's pairs of scans: only changes become rows of
+    their own, not every user of every pair. One row per pair is broadcast, never users.
+    """
+    # The filter is the one that the joins below imply; stated here, all uses of the users share one shuffle.
+    named = raw.filter("scope_id IS NOT NULL AND scan_ts IS NOT NULL")
+    pages = valid_member_pages(named, dedupe=False).withColumn("day", F.to_date("landed_at"))
     users = pages.select(*SCAN, "day", F.explode("users").alias("user_id")).groupBy(*SCAN, "user_id").agg(F.min("day").alias("day"))
     pairs = neighbours(scan_versions(pages, users))
-    held = []
-    for side in ("scan", "before"):
-        scans = pairs.select("*", F.col(f"{side}.scan_ts").alias("scan_ts"), F.col(f"{side}.day").alias("until"))
-        held.append(users.join(scans, SCAN).filter("day <= until").select(*pairs.columns, "user_id", F.lit(side).alias("side")))
-    sides = held[0].unionByName(held[1]).groupBy(*pairs.columns, "user_id").agg(F.min("side").alias("side"), F.count(F.lit(1)).alias("sides"))
-    changed = sides.filter("sides = 1").select(
+    pairs = pairs.groupBy("scope_id").agg(F.collect_list(F.struct("scan", "before", "known_from", "known_to")).alias("pairs"))
+    seen = F.map_from_entries(F.collect_list(F.struct("scan_ts", "day"))).alias("seen")
+    member = users.repartition("scope_id", "user_id").groupBy("scope_id", "user_id").agg(seen)
+    held = lambda scan: F.coalesce(F.try_element_at("seen", scan["scan_ts"]) <= scan["day"], F.lit(False))
+    differing = F.filter("pairs", lambda pair: held(pair["scan"]) != held(pair["before"]))
+    changed = member.join(F.broadcast(pairs), "scope_id").select("scope_id", "user_id", "seen", F.explode(differing).alias("pair"))
+    changed = changed.select(
         F.col("scope_id").alias("group_id"),
         "user_id",
-        F.when(F.col("side") == "scan", "enter").otherwise("exit").alias("action_type"),
-        F.col("scan.scan_ts").alias("action_dt"),
-        "known_from",
-        "known_to",
+        F.when(held(F.col("pair.scan")), "enter").otherwise("exit").alias("action_type"),
+        F.col("pair.scan.scan_ts").alias("action_dt"),
+        "pair.known_from",
+        "pair.known_to",
     )
     return unbroken(changed, CHANGE)

@@ -60,3 +60,9 @@ def test_outsiders_are_found_without_shuffling_pages(spark, tmp_path, monkeypatc
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(map(tuple, found)) == [(7, 2, 1, 0, day(2), True), (7, 3, 2, 0, day(2), False)]
     assert "SortMergeJoin" not in plans[0]
+
+
+def test_users_are_not_laid_out_for_every_pair_of_scans(spark):
+    columns = "scope_id long, scan_ts timestamp_ntz, landed_at timestamp_ntz, offset long, payload string"
+    found = revisions.membership_log_revisions(spark.createDataFrame([], columns))
+    assert "Union" not in found._jdf.queryExecution().analyzed().toString()
