@@ -51,7 +51,8 @@ class PartedStore:
         rows = self.contents(version) if version else self.latest
         found = [r for r in rows if r.name == name and (parts is None or r.part in parts)]
         if not found:
-            return self.spark.createDataFrame([], self.schemas[name])
+            # The limit tells the planner that there are no rows, so it leaves out joins with them and their shuffles.
+            return self.spark.createDataFrame([], self.schemas[name]).limit(0)
         paths = [f"{self.path}/{name}/run={r.run}/part={r.part}" for r in found]
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 

@@ -100,3 +100,9 @@ def test_a_run_writes_only_the_parts_it_touches(spark):
     stores.merge_subscription_pages(raw, store, user)
     second = {(r.name, r.part): r.run for r in store.contents()}
     assert {part for (_, part), run in second.items() if first[(_, part)] != run} == set(store.parts_of(user))
+
+
+def test_joins_with_an_empty_stored_table_are_left_out(spark, tmp_path):
+    store = PartedStore(spark, str(tmp_path), {"pages": "id bigint"})
+    unread = spark.range(3).join(store.read("pages"), "id", "left_anti")
+    assert "Join" not in unread._jdf.queryExecution().optimizedPlan().toString() and unread.count() == 3
